@@ -1,0 +1,33 @@
+"""Join helpers: broadcast a side only once its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side up to this many rows is shipped to every task; beyond it the
+# join falls back to a shuffle join planned by Spark (with adaptive execution).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``side`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows of the side, which is meant
+    for small lookup tables (a registry, a per-province table).  A larger side
+    is returned unmarked and Spark plans a shuffle join instead.
+    """
+    rows = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if rows <= max_rows else side
+
+
+def materialized_lookup(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Compute an aggregated lookup side once, then broadcast it if small.
+
+    The side is checkpointed to the shared checkpoint folder: later plans read
+    the stored rows instead of recomputing the aggregation, the lineage is cut
+    (a lost executor does not force a rerun over the fact table) and the row
+    count is exact.
+    """
+    stored = side.checkpoint(eager=True)
+    return bounded_broadcast(stored, max_rows)
