@@ -53,10 +53,11 @@ def csv_well_formed(c: Column | str, sep: str) -> Column:
     """True when every double quote belongs to a properly quoted field.
 
     A field is either quoted (``"..."`` with inner quotes doubled) or plain text
-    that does not start with a quote.
+    without quotes.  Records that fail this are split on every separator (see
+    :func:`split_fields`), so a stray quote inside a plain field stays text.
     """
     s = re.escape(sep)
-    field = f'(?:{QUOTED_FIELD}|(?:[^{s}"][^{s}]*)?)'
+    field = f'(?:{QUOTED_FIELD}|[^{s}"]*)'
     return F.coalesce(_col(c).rlike(f"^{field}(?:{s}{field})*\\z"), F.lit(False))
 
 
@@ -89,3 +90,14 @@ def csv_quote(c: Column | str, sep: str) -> Column:
     needs = col.rlike(f'[{re.escape(sep)}"\\r\\n]')
     quoted = F.concat(F.lit('"'), F.replace(col, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(needs, quoted).otherwise(F.coalesce(col, F.lit("")))
+
+
+def split_fields(c: Column | str, sep: str) -> Column:
+    """Fields of a delimited record: quote-aware when well formed, else a plain split.
+
+    Records without any double quote take the plain split, which is compiled
+    code; only quoted records go through the quote-aware path.
+    """
+    col = _col(c)
+    plain = F.split(col, re.escape(sep), -1)
+    return F.when(~col.contains('"'), plain).when(csv_well_formed(col, sep), csv_fields(col, sep)).otherwise(plain)

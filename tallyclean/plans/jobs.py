@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyclean.operators import aggregate, conform, recover, rules
-from tallyclean.plans import reports
+from tallyclean.operators import aggregate, conform, ordering, profile, recover, routing, rules
+from tallyclean.plans import pipelines, reports
+from tallyclean.session import fresh_dir
 from tallyclean.sources.lines import read_return_lines, read_returns_file
 from tallyclean.sources.registry import reference_regions
 from tallyclean.sources.tables import read_table
+from tallyclean.sources.writers import read_report_csv, read_report_parts, write_report_csv, write_report_parts
+from tallyclean.streaming import messages as msg
+from tallyclean.streaming.consumer import publish, stream_totals, subscribe
 from tallyclean.spec import COUNTS, PROVINCE, REGION, ROW_ID, TOWN
 
 RETURNS = "town_returns"
@@ -54,8 +58,14 @@ def province_share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recovered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report over clean plus recovered returns, empty unless the gate opens."""
-    return reports.recovered_report(load_returns(spark, tables_dir), load_regions(spark, tables_dir))
+    """Run the cleaning job (clean file, gated recovered file) and return the recovered report.
+
+    The files go to a fresh folder under the checkpoint root; the result has no
+    rows when the gate stays closed.
+    """
+    raw, regions = load_returns(spark, tables_dir), load_regions(spark, tables_dir)
+    outcome = pipelines.clean_and_recover(raw, regions, fresh_dir(spark, "cleaning"))
+    return pipelines.read_recovered(spark, outcome)
 
 
 def lenient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,3 +276,152 @@ def read_returns_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_return_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_return_lines(load_lines(spark, tables_dir))
+
+
+# --- profiling ---------------------------------------------------------------------
+
+
+def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.describe_numeric(load_returns(spark, tables_dir))
+
+
+def describe_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.describe_text(load_returns(spark, tables_dir))
+
+
+def column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.column_info(load_returns(spark, tables_dir))
+
+
+def type_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.type_census(load_returns(spark, tables_dir))
+
+
+def dirty_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.dirty_values(load_returns(spark, tables_dir))
+
+
+def name_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.name_length_profile(load_returns(spark, tables_dir))
+
+
+def zero_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.zero_counts(load_returns(spark, tables_dir))
+
+
+def describe_contested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.describe_contested(load_returns(spark, tables_dir))
+
+
+def measure_series(spark: SparkSession, tables_dir: str, bucket_size: int = 1000) -> DataFrame:
+    return profile.measure_series(load_returns(spark, tables_dir), bucket_size)
+
+
+def approx_distinct_towns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.approx_distinct_towns(load_returns(spark, tables_dir))
+
+
+def approx_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.approx_quartiles(load_returns(spark, tables_dir))
+
+
+def profile_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All profiles of the raw returns in one long table: profile, column, statistic, value.
+
+    Every profile keeps its own shape in :func:`tallyclean.operators.profile.profile_returns`;
+    here each of their rows is flattened to text so they fit one table.
+    """
+    parts = []
+    for name, df in profile.profile_returns(load_returns(spark, tables_dir)).items():
+        keys = [c for c in df.columns if c in ("column", "grp", "kind", "value", "bucket")]
+        stats = [c for c in df.columns if c not in keys]
+        label = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+        melted = df.select(
+            F.lit(name).alias("profile"),
+            label.alias("key"),
+            F.inline(F.array(*[F.struct(F.lit(c).alias("statistic"), F.col(c).cast("string").alias("value")) for c in stats])),
+        )
+        parts.append(melted)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+# --- ordering ----------------------------------------------------------------------
+
+
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20, offset: int = 0) -> DataFrame:
+    return ordering.preview(load_returns(spark, tables_dir), ROW_ID, n, offset)
+
+
+# --- messages ----------------------------------------------------------------------
+
+
+def _conformed_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.conform_names(load_returns(spark, tables_dir), load_regions(spark, tables_dir))
+
+
+def partition_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = load_returns(spark, tables_dir).select(ROW_ID, REGION, PROVINCE)
+    conformed = conform.repair_regions(conform.trim_names(raw, (REGION, PROVINCE)), load_regions(spark, tables_dir))
+    return routing.partition_map(conformed)
+
+
+def publish_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every return to a fresh message log and return the log's messages."""
+    log = fresh_dir(spark, "message-log")
+    publish(routing.publish_records(_conformed_returns(spark, tables_dir)), log)
+    return spark.read.parquet(log).select("topic", "partition", "value")
+
+
+def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, MESSAGES)
+
+
+def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msg.decode_messages(load_messages(spark, tables_dir))
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the messages the consumer drops, with their reason, and return them."""
+    path = fresh_dir(spark, "message-quarantine")
+    msg.message_quarantine(load_messages(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscribe(spark, tables_dir, files=f"{MESSAGES}.parquet")
+
+
+def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the message log as a stream and return the running totals per topic."""
+    return stream_totals(spark, _message_stream(spark, tables_dir), fresh_dir(spark, "running-totals"))
+
+
+def stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the message log as a stream and return the report written at the end."""
+    return pipelines.stream_report(spark, tables_dir, fresh_dir(spark, "stream-report"), files=f"{MESSAGES}.parquet")
+
+
+def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the returns to a fresh log, consume it as a stream and report."""
+    raw, regions = load_returns(spark, tables_dir), load_regions(spark, tables_dir)
+    return pipelines.replay_report(raw, regions, fresh_dir(spark, "replay"))
+
+
+# --- report files ---------------------------------------------------------------------
+
+
+def write_report_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean report as one CSV file with display headers; return it read back."""
+    path = f"{fresh_dir(spark, 'report')}/returns-aggregated.csv"
+    write_report_csv(clean_report(spark, tables_dir), path)
+    return read_report_csv(spark, path)
+
+
+def write_report_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the strict report as headerless part files; return them read back."""
+    path = f"{fresh_dir(spark, 'report-parts')}/strict"
+    write_report_parts(strict_report(spark, tables_dir), path)
+    return read_report_parts(spark, path)
