@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from tallyclean.operators import aggregate, conform, ordering, profile, recover, routing, rules
 from tallyclean.plans import pipelines, reports
 from tallyclean.session import fresh_dir
-from tallyclean.sources.lines import read_return_lines, read_returns_file
-from tallyclean.sources.registry import reference_regions
+from tallyclean.sources import lines as line_readers
+from tallyclean.sources import registry, writers
 from tallyclean.sources.tables import read_table
-from tallyclean.sources.writers import read_report_csv, read_report_parts, write_report_csv, write_report_parts
 from tallyclean.streaming import messages as msg
 from tallyclean.streaming.consumer import publish, stream_totals, subscribe
 from tallyclean.spec import COUNTS, PROVINCE, REGION, ROW_ID, TOWN
@@ -37,7 +36,7 @@ def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reference_regions(read_table(spark, tables_dir, REGISTRY, ["result"]))
+    return registry.reference_regions(read_table(spark, tables_dir, REGISTRY, ["result"]))
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def lenient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report of the strict reading of raw lines."""
-    lines = read_return_lines(load_lines(spark, tables_dir))
+    lines = line_readers.read_return_lines(load_lines(spark, tables_dir))
     return reports.strict_report(lines, load_regions(spark, tables_dir))
 
 
@@ -91,7 +90,7 @@ def trim_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform.trim_names(load_returns(spark, tables_dir))
 
 
-def reference_regions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reference_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_regions(spark, tables_dir)
 
 
@@ -270,12 +269,12 @@ def recovery_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- sources ------------------------------------------------------------------------
 
 
-def read_returns_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_returns_file(load_lines(spark, tables_dir))
+def read_returns_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_readers.read_returns_file(load_lines(spark, tables_dir))
 
 
-def read_return_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_return_lines(load_lines(spark, tables_dir))
+def read_return_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_readers.read_return_lines(load_lines(spark, tables_dir))
 
 
 # --- profiling ---------------------------------------------------------------------
@@ -413,15 +412,15 @@ def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- report files ---------------------------------------------------------------------
 
 
-def write_report_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the clean report as one CSV file with display headers; return it read back."""
     path = f"{fresh_dir(spark, 'report')}/returns-aggregated.csv"
-    write_report_csv(clean_report(spark, tables_dir), path)
-    return read_report_csv(spark, path)
+    writers.write_report_csv(clean_report(spark, tables_dir), path)
+    return writers.read_report_csv(spark, path)
 
 
-def write_report_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_report_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the strict report as headerless part files; return them read back."""
     path = f"{fresh_dir(spark, 'report-parts')}/strict"
-    write_report_parts(strict_report(spark, tables_dir), path)
-    return read_report_parts(spark, path)
+    writers.write_report_parts(strict_report(spark, tables_dir), path)
+    return writers.read_report_parts(spark, path)
