@@ -56,14 +56,16 @@ def clean_rows(classified: DataFrame) -> DataFrame:
     return typed.select(ROW_ID, REGION, PROVINCE, TOWN, *[signed_int(c).alias(c) for c in COUNTS])
 
 
-def clean_report(raw: DataFrame, regions: DataFrame, decimals: int | None = 4) -> DataFrame:
+def clean_report(
+    raw: DataFrame, regions: DataFrame, decimals: int | None = 4, fallback: str = REGION_RULES.fallback
+) -> DataFrame:
     """Turnout and vote shares by repaired region over clean rows only."""
-    return share_report(clean_rows(classified_returns(raw, regions)), [REGION], decimals)
+    return share_report(clean_rows(classified_returns(raw, regions, fallback)), [REGION], decimals)
 
 
-def province_share_report(raw: DataFrame, regions: DataFrame) -> DataFrame:
+def province_share_report(raw: DataFrame, regions: DataFrame, fallback: str = REGION_RULES.fallback) -> DataFrame:
     """The clean report by (repaired region, trimmed province)."""
-    return share_report(clean_rows(classified_returns(raw, regions)), [REGION, PROVINCE])
+    return share_report(clean_rows(classified_returns(raw, regions, fallback)), [REGION, PROVINCE])
 
 
 def lenient_rows(conformed: DataFrame) -> DataFrame:
@@ -72,9 +74,9 @@ def lenient_rows(conformed: DataFrame) -> DataFrame:
     return typed.dropna(subset=list(COUNTS))
 
 
-def lenient_report(raw: DataFrame, regions: DataFrame) -> DataFrame:
+def lenient_report(raw: DataFrame, regions: DataFrame, fallback: str = REGION_RULES.fallback) -> DataFrame:
     """Region report under the consumer rules, regions labelled by topic name."""
-    rows = lenient_rows(conform_names(raw, regions)).withColumn(REGION, topic_slug(REGION))
+    rows = lenient_rows(conform_names(raw, regions, fallback)).withColumn(REGION, topic_slug(REGION))
     return share_report(rows, [REGION])
 
 
@@ -176,22 +178,25 @@ def recovered_report(
     decimals: int | None = 4,
     male_voters_base: str = VOTERS,
     min_loss: float = MIN_LOSS,
+    fallback: str = REGION_RULES.fallback,
 ) -> DataFrame:
     """Report over clean plus recovered rows; no rows when the gate stays closed.
 
     The gate is a scalar subquery over the per-region table, which Spark
     computes once and reuses.
     """
-    classified = classified_returns(raw, regions)
+    classified = classified_returns(raw, regions, fallback)
     rows = _region_rows(contributions(classified, recovery_ratios(classified), male_voters_base))
     gate = gate_from(rows, min_loss).select("gate_open").scalar()
     has_rows = (F.col("clean_rows") + F.col("recovered_rows")) > 0
     return _report_from(rows.where(has_rows & gate), "all", decimals).orderBy(REGION)
 
 
-def recovery_gate(raw: DataFrame, regions: DataFrame, min_loss: float = MIN_LOSS) -> DataFrame:
+def recovery_gate(
+    raw: DataFrame, regions: DataFrame, min_loss: float = MIN_LOSS, fallback: str = REGION_RULES.fallback
+) -> DataFrame:
     """Whether the recovered report is due: loss ratio, recovered rows, decision."""
-    classified = classified_returns(raw, regions)
+    classified = classified_returns(raw, regions, fallback)
     rows = _region_rows(contributions(classified, recovery_ratios(classified)))
     return gate_from(rows, min_loss)
 
