@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyclean.functions.numbers import ratio, rounded_ratio
@@ -65,15 +65,42 @@ def share_report(typed: DataFrame, keys: Sequence[str], decimals: int | None = 4
     return totals.select(*keys, *share_columns(decimals)).orderBy(*keys)
 
 
-def group_ratios(typed: DataFrame, keys: Sequence[str] = (PROVINCE,)) -> DataFrame:
-    """Unrounded turnout, male-voter and male-elector ratios per group."""
-    totals = typed.groupBy(*keys).agg(*count_sums((ELECTORS, ELECTORS_M, VOTERS, VOTERS_M)))
-    return totals.select(
-        *keys,
+def totals_where(df: DataFrame, keys: Sequence[str], counted: Column, values: dict[str, Column]) -> DataFrame:
+    """Per group: ``rows`` where ``counted`` holds, and the sums of ``values`` over those rows.
+
+    The condition goes inside the aggregation instead of a filter before it.
+    A filter would be pushed down to the scan, ahead of any repartitioning
+    that spreads the per-row parsing over the cores; a conditional sum keeps
+    the parsing where the rows are spread.  Groups without a counted row are
+    dropped.
+    """
+    aggs = [F.count_if(counted).alias("rows")] + [
+        F.try_sum(F.when(counted, v)).alias(name) for name, v in values.items()
+    ]
+    return df.groupBy(*keys).agg(*aggs).where(F.col("rows") > 0)
+
+
+def share_report_where(
+    df: DataFrame, keys: Sequence[str], counted: Column, values: dict[str, Column], decimals: int | None = 4
+) -> DataFrame:
+    """The share report over the rows where ``counted`` holds (see :func:`totals_where`)."""
+    totals = totals_where(df, keys, counted, values)
+    return totals.select(*keys, *share_columns(decimals)).orderBy(*keys)
+
+
+def ratio_columns() -> list[Column]:
+    """Unrounded turnout, male-voter and male-elector ratios over a row of sums."""
+    return [
         ratio(VOTERS, ELECTORS).alias("turnout"),
         ratio(VOTERS_M, VOTERS).alias("male_voter_ratio"),
         ratio(ELECTORS_M, ELECTORS).alias("male_elector_ratio"),
-    )
+    ]
+
+
+def group_ratios(typed: DataFrame, keys: Sequence[str] = (PROVINCE,)) -> DataFrame:
+    """Unrounded turnout, male-voter and male-elector ratios per group."""
+    totals = typed.groupBy(*keys).agg(*count_sums((ELECTORS, ELECTORS_M, VOTERS, VOTERS_M)))
+    return totals.select(*keys, *ratio_columns())
 
 
 def status_counts(classified: DataFrame, keys: Sequence[str]) -> DataFrame:

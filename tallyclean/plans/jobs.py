@@ -28,11 +28,11 @@ REGISTRY = "region_registry"
 
 
 def load_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, RETURNS)
+    return read_table(spark, tables_dir, RETURNS, spread_by=[ROW_ID])
 
 
 def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LINES, ["line_id", "file_name", "line"])
+    return read_table(spark, tables_dir, LINES, ["line_id", "file_name", "line"], spread_by=["line_id"])
 
 
 def load_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,15 +214,16 @@ def flagged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregate.group_totals(reports.clean_rows(_classified(spark, tables_dir)), [REGION])
+    return reports.clean_totals(_classified(spark, tables_dir), [REGION])
 
 
 def province_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregate.group_totals(reports.clean_rows(_classified(spark, tables_dir)), [PROVINCE])
+    return reports.clean_totals(_classified(spark, tables_dir), [PROVINCE])
 
 
 def province_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recover.province_ratios(reports.clean_rows(_classified(spark, tables_dir)))
+    totals = reports.clean_totals(_classified(spark, tables_dir), [PROVINCE])
+    return totals.select(PROVINCE, *aggregate.ratio_columns())
 
 
 def recovery_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,7 +376,7 @@ def publish_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, MESSAGES)
+    return read_table(spark, tables_dir, MESSAGES, spread_by=["topic", "partition", "offset"])
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,15 +14,17 @@ caller writing several outputs can ``persist`` them once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyclean.functions.numbers import lenient_int, ratio, salvage_digits_value, signed_int
 from tallyclean.functions.text import topic_slug
-from tallyclean.operators.aggregate import share_columns, share_report
+from tallyclean.operators.aggregate import ratio_columns, share_columns, share_report_where, totals_where
 from tallyclean.operators.conform import conform_names, with_region_known
 from tallyclean.operators.joins import materialized_lookup
-from tallyclean.operators.recover import attach_province_ratios, cascade, province_ratios
+from tallyclean.operators.recover import attach_province_ratios, cascade
 from tallyclean.operators.rules import STATUS, classify
 from tallyclean.spec import (
     CLEAN,
@@ -56,28 +58,41 @@ def clean_rows(classified: DataFrame) -> DataFrame:
     return typed.select(ROW_ID, REGION, PROVINCE, TOWN, *[signed_int(c).alias(c) for c in COUNTS])
 
 
+def typed_values() -> dict[str, Column]:
+    """The nine counts as integers."""
+    return {c: signed_int(c) for c in COUNTS}
+
+
+def clean_totals(classified: DataFrame, keys: list[str]) -> DataFrame:
+    """Clean rows and the sums of their nine counts per group."""
+    return totals_where(classified, keys, F.col(STATUS) == CLEAN, typed_values())
+
+
 def clean_report(
     raw: DataFrame, regions: DataFrame, decimals: int | None = 4, fallback: str = REGION_RULES.fallback
 ) -> DataFrame:
     """Turnout and vote shares by repaired region over clean rows only."""
-    return share_report(clean_rows(classified_returns(raw, regions, fallback)), [REGION], decimals)
+    classified = classified_returns(raw, regions, fallback)
+    return share_report_where(classified, [REGION], F.col(STATUS) == CLEAN, typed_values(), decimals)
 
 
 def province_share_report(raw: DataFrame, regions: DataFrame, fallback: str = REGION_RULES.fallback) -> DataFrame:
     """The clean report by (repaired region, trimmed province)."""
-    return share_report(clean_rows(classified_returns(raw, regions, fallback)), [REGION, PROVINCE])
+    classified = classified_returns(raw, regions, fallback)
+    return share_report_where(classified, [REGION, PROVINCE], F.col(STATUS) == CLEAN, typed_values())
 
 
-def lenient_rows(conformed: DataFrame) -> DataFrame:
-    """Rows whose nine counts are all integers (white space around them allowed), typed."""
-    typed = conformed.select(REGION, *[lenient_int(c).alias(c) for c in COUNTS])
-    return typed.dropna(subset=list(COUNTS))
+def lenient_values() -> tuple[Column, dict[str, Column]]:
+    """Whether all nine counts are integers (white space around them allowed), and their values."""
+    values = {c: lenient_int(c) for c in COUNTS}
+    return reduce(lambda a, b: a & b, [v.isNotNull() for v in values.values()]), values
 
 
 def lenient_report(raw: DataFrame, regions: DataFrame, fallback: str = REGION_RULES.fallback) -> DataFrame:
     """Region report under the consumer rules, regions labelled by topic name."""
-    rows = lenient_rows(conform_names(raw, regions, fallback)).withColumn(REGION, topic_slug(REGION))
-    return share_report(rows, [REGION])
+    rows = conform_names(raw, regions, fallback).withColumn(REGION, topic_slug(REGION))
+    counted, values = lenient_values()
+    return share_report_where(rows, [REGION], counted, values)
 
 
 def strict_classified(lines: DataFrame, regions: DataFrame) -> DataFrame:
@@ -97,8 +112,7 @@ def strict_classified(lines: DataFrame, regions: DataFrame) -> DataFrame:
 def strict_report(lines: DataFrame, regions: DataFrame) -> DataFrame:
     """Region report of the strict reading over clean lines."""
     classified = strict_classified(lines, regions)
-    typed = classified.where(F.col(STATUS) == CLEAN).select(REGION, *[signed_int(c).alias(c) for c in COUNTS])
-    return share_report(typed, [REGION])
+    return share_report_where(classified, [REGION], F.col(STATUS) == CLEAN, typed_values())
 
 
 # --- recovery -------------------------------------------------------------------
@@ -110,7 +124,8 @@ def recovery_ratios(classified: DataFrame) -> DataFrame:
     Recovery needs final ratios before any candidate can be rebuilt, so this is
     its own job; the stored table (one row per province) is then broadcast.
     """
-    return materialized_lookup(province_ratios(clean_rows(classified)))
+    totals = clean_totals(classified, [PROVINCE])
+    return materialized_lookup(totals.select(PROVINCE, *ratio_columns()))
 
 
 def contributions(classified: DataFrame, ratios: DataFrame, male_voters_base: str = VOTERS) -> DataFrame:
@@ -172,6 +187,34 @@ def gate_from(rows: DataFrame, min_loss: float = MIN_LOSS) -> DataFrame:
     return totals.select(loss.alias("loss_ratio"), recovered.alias("recovered_rows"), opened.alias("gate_open"))
 
 
+def recovery_summary(
+    raw: DataFrame,
+    regions: DataFrame | None,
+    male_voters_base: str = VOTERS,
+    fallback: str = REGION_RULES.fallback,
+) -> DataFrame:
+    """Per region: input, clean and recovered rows, clean sums and clean-plus-recovered sums.
+
+    Two passes over the returns: one for the province ratios, one for
+    everything else.  The result has one row per region, so a job that needs
+    the clean report, the gate and the recovered report checkpoints it once
+    and derives all three from it.
+    """
+    classified = classified_returns(raw, regions, fallback)
+    return _region_rows(contributions(classified, recovery_ratios(classified), male_voters_base))
+
+
+def clean_from_summary(summary: DataFrame, decimals: int | None = 4) -> DataFrame:
+    """The clean report from :func:`recovery_summary`."""
+    return _report_from(summary.where(F.col("clean_rows") > 0), "clean", decimals).orderBy(REGION)
+
+
+def recovered_from_summary(summary: DataFrame, decimals: int | None = 4) -> DataFrame:
+    """The clean-plus-recovered report from :func:`recovery_summary` (no gate)."""
+    has_rows = (F.col("clean_rows") + F.col("recovered_rows")) > 0
+    return _report_from(summary.where(has_rows), "all", decimals).orderBy(REGION)
+
+
 def recovered_report(
     raw: DataFrame,
     regions: DataFrame,

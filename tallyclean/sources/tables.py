@@ -11,7 +11,33 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``; only ``columns`` reach the scan."""
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when its scan has fewer splits than cores.
+
+    A Parquet row group is read by one task, so a table stored as a few large
+    row groups would run all per-row parsing on a few cores.  Large tables
+    have many splits and are left as they are; no shuffle is added for them.
+    The keys should be unique so the partitions come out even.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
+def read_table(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    columns: Sequence[str] | None = None,
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``; only ``columns`` reach the scan.
+
+    With ``spread_by`` a table with too few splits is spread over the cores
+    (see :func:`spread`).
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread(df, spread_by) if spread_by else df
