@@ -73,11 +73,16 @@ def totals_where(df: DataFrame, keys: Sequence[str], counted: Column, values: di
     that spreads the per-row parsing over the cores; a conditional sum keeps
     the parsing where the rows are spread.  Groups without a counted row are
     dropped.
+
+    The condition and the values are first computed as columns of one
+    projection, so each is evaluated once per row (shared parts once, too);
+    the aggregation then only refers to those columns.
     """
-    aggs = [F.count_if(counted).alias("rows")] + [
-        F.try_sum(F.when(counted, v)).alias(name) for name, v in values.items()
+    prepared = df.select(*keys, counted.alias("_counted"), *[v.alias(name) for name, v in values.items()])
+    aggs = [F.count_if(F.col("_counted")).alias("rows")] + [
+        F.try_sum(F.when(F.col("_counted"), F.col(name))).alias(name) for name in values
     ]
-    return df.groupBy(*keys).agg(*aggs).where(F.col("rows") > 0)
+    return prepared.groupBy(*keys).agg(*aggs).where(F.col("rows") > 0)
 
 
 def share_report_where(
