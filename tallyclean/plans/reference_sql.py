@@ -53,24 +53,28 @@ REGION_LIST_CTE = f"""reg_list AS (
   UNION {_HAND}
 )"""
 
-# Trimmed, repaired and typed returns with their status under the default rules.
-CLASSIFIED_CTE = f"""{REGION_LIST_CTE},
+def _classified_cte(repair: bool = True) -> str:
+    """Trimmed, typed returns with their status; regions repaired unless ``repair`` is false."""
+    region = f"coalesce(l.region, '{_FALLBACK}')" if repair else "t.tregion"
+    join = "LEFT JOIN reg_list l ON t.tregion = l.region" if repair else ""
+    region_missing = "" if repair else "region IS NULL OR "
+    return f"""{REGION_LIST_CTE},
 trimmed AS (
   SELECT row_id, {_trim('region')} AS tregion, {_trim('province')} AS province, {_trim('town')} AS town,
          electors, electors_m, voters, voters_m, votes_yes, votes_no, votes_blank, votes_invalid, votes_contested
   FROM town_returns
 ),
 typed AS (
-  SELECT t.*, coalesce(l.region, '{_FALLBACK}') AS region,
+  SELECT t.*, {region} AS region,
          {_digits('electors')} AS e, {_digits('electors_m')} AS em, {_digits('voters')} AS v,
          {_int('voters_m')} AS vm, {_int('votes_yes')} AS y, {_int('votes_no')} AS n,
          {_int('votes_blank')} AS b, {_int('votes_invalid')} AS i, {_int('votes_contested')} AS c
-  FROM trimmed t LEFT JOIN reg_list l ON t.tregion = l.region
+  FROM trimmed t {join}
 ),
 classified AS (
   SELECT *, CASE
     WHEN e IS NULL OR em IS NULL OR v IS NULL THEN 'dirty'
-    WHEN province IS NULL OR town IS NULL OR vm IS NULL OR y IS NULL OR n IS NULL
+    WHEN {region_missing}province IS NULL OR town IS NULL OR vm IS NULL OR y IS NULL OR n IS NULL
          OR b IS NULL OR i IS NULL OR c IS NULL THEN 'missing'
     WHEN CAST(v AS HUGEINT) <> CAST(y AS HUGEINT) + n + b + i + c THEN 'checksum'
     WHEN v = 0 OR vm = 0 OR y = 0 OR n = 0 THEN 'zero'
@@ -79,6 +83,10 @@ classified AS (
 )"""
 
 
+# Trimmed, repaired and typed returns with their status under the default rules.
+CLASSIFIED_CTE = _classified_cte(True)
+
+
 def _report_select(keys: str, source: str, rounded: bool = True) -> str:
     r = _r4 if rounded else _ratio
     return f"""SELECT {keys},
@@ -126,8 +134,9 @@ FROM classified WHERE status = 'clean' GROUP BY {key}"""
 REGION_TOTALS_SQL = _totals("region")
 PROVINCE_TOTALS_SQL = _totals("province")
 
-# Province ratios of the clean rows, and the candidates rebuilt from them.
-RECOVERY_CTE = f"""{CLASSIFIED_CTE},
+def _recovery_cte(repair: bool = True) -> str:
+    """Province ratios of the clean rows, the candidates, and the rows rebuilt from them."""
+    return f"""{_classified_cte(repair)},
 ratios AS (
   SELECT province, {_ratio('sum(v)', 'sum(e)')} AS turnout, {_ratio('sum(vm)', 'sum(v)')} AS male_voter_ratio,
          {_ratio('sum(em)', 'sum(e)')} AS male_elector_ratio
@@ -169,6 +178,9 @@ recovered AS (
           OR (need_em AND male_elector_ratio IS NULL))
 )"""
 
+
+RECOVERY_CTE = _recovery_cte(True)
+
 PROVINCE_RATIOS_SQL = f"""WITH {RECOVERY_CTE}
 SELECT province, turnout, male_voter_ratio, male_elector_ratio FROM ratios"""
 
@@ -340,6 +352,151 @@ SELECT row_id, {_salvage('electors')} AS electors, {_salvage('electors_m')} AS e
   {_salvage('votes_invalid')} AS votes_invalid, {_salvage('votes_contested')} AS votes_contested
 FROM classified WHERE status IN ('dirty', 'zero')"""
 
+_RAW = (
+    "row_id, region, province, town, electors, electors_m, voters, voters_m, votes_yes, votes_no, "
+    "votes_blank, votes_invalid, votes_contested"
+)
+_BALLOTS = ("votes_yes", "votes_no", "votes_blank", "votes_invalid", "votes_contested")
+
+
+def _all_ints(cols) -> str:
+    return " AND ".join(f"({_int(c)}) IS NOT NULL" for c in cols)
+
+
+def _ballot_sum() -> str:
+    return " + ".join(f"CAST({_int(c)} AS HUGEINT)" for c in _BALLOTS)
+
+
+TRIM_NAMES_SQL = f"""SELECT row_id, {_trim('region')} AS region, {_trim('province')} AS province,
+  {_trim('town')} AS town, electors, electors_m, voters, voters_m, votes_yes, votes_no, votes_blank,
+  votes_invalid, votes_contested
+FROM town_returns"""
+
+CAST_COUNTS_SQL = "SELECT row_id, " + ", ".join(f"{_int(c)} AS {c}" for c in _COUNT_NAMES) + f"""
+FROM town_returns
+WHERE ({_digits('electors')}) IS NOT NULL AND ({_digits('electors_m')}) IS NOT NULL AND ({_digits('voters')}) IS NOT NULL"""
+
+FILL_NULLS_SQL = "SELECT row_id, " + ", ".join(f"coalesce({_int(c)}, 0) AS {c}" for c in _COUNT_NAMES) + """
+FROM town_returns"""
+
+DROP_NULLS_SQL = f"SELECT {_RAW} FROM town_returns WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" for c in _RAW.split(", ")
+)
+
+NULL_ROWS_SQL = f"SELECT {_RAW} FROM town_returns WHERE electors IS NULL OR electors_m IS NULL OR voters IS NULL"
+
+_DIRTY = f"({_digits('electors')}) IS NULL OR ({_digits('electors_m')}) IS NULL OR ({_digits('voters')}) IS NULL"
+
+DIRTY_ROWS_SQL = f"SELECT {_RAW} FROM town_returns WHERE {_DIRTY}"
+
+DROP_DIRTY_SQL = f"SELECT {_RAW} FROM town_returns WHERE NOT ({_DIRTY})"
+
+CHECKSUM_VIOLATIONS_SQL = f"""SELECT row_id, {_int('voters')} AS voters, CAST({_ballot_sum()} AS BIGINT) AS ballot_sum
+FROM town_returns
+WHERE {_all_ints(('voters',) + _BALLOTS)} AND CAST({_int('voters')} AS HUGEINT) <> {_ballot_sum()}"""
+
+ENFORCE_CHECKSUM_SQL = f"""SELECT {_RAW} FROM town_returns
+WHERE {_all_ints(('voters',) + _BALLOTS)} AND CAST({_int('voters')} AS HUGEINT) = {_ballot_sum()}"""
+
+DROP_ZERO_ROWS_SQL = f"SELECT {_RAW} FROM town_returns WHERE " + " AND ".join(
+    f"coalesce({_int(c)} <> 0, false)" for c in ("voters", "voters_m", "votes_yes", "votes_no")
+)
+
+ALL_ZERO_BALLOTS_SQL = f"SELECT {_RAW} FROM town_returns WHERE " + " AND ".join(
+    f"coalesce({_int(c)} = 0, false)" for c in ("votes_blank", "votes_invalid", "votes_contested")
+)
+
+DROP_BLANK_TOWNS_SQL = f"SELECT {_RAW} FROM town_returns WHERE length({_trim('town')}) > 0"
+
+OUTLIER_ROWS_SQL = f"""SELECT * FROM (
+  SELECT row_id, {_int('votes_no')} AS votes_no, {_int('voters_m')} AS voters_m,
+    {_int('votes_contested')} AS votes_contested,
+    coalesce({_int('votes_no')} > 900000, false) AS no_high,
+    coalesce({_int('voters_m')} < 10, false) AS voters_m_low,
+    coalesce({_int('votes_contested')} > 15, false) AS contested_high
+  FROM town_returns)
+WHERE no_high OR voters_m_low OR contested_high"""
+
+KEEP_KNOWN_REGIONS_SQL = f"""WITH {REGION_LIST_CTE}
+SELECT {_RAW} FROM town_returns WHERE {_trim('region')} IN (SELECT region FROM reg_list)"""
+
+SELF_LISTED_REGIONS_SQL = f"""SELECT DISTINCT {_trim('region')} AS region FROM town_returns
+WHERE region IS NOT NULL AND NOT contains({_trim('region')}, '{REGION_RULES.misspelling}')"""
+
+LOOKUP_TOWN_SQL = f"""WITH first_town AS (
+  SELECT town FROM town_returns WHERE town IS NOT NULL ORDER BY row_id LIMIT 1
+)
+SELECT {_RAW} FROM town_returns WHERE {_trim('town')} = (SELECT {_trim('town')} FROM first_town)"""
+
+PREVIEW_ROWS_SQL = f"SELECT {_RAW} FROM town_returns ORDER BY row_id LIMIT 20 OFFSET 0"
+
+QUARANTINE_ROWS_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT t.row_id, t.region, t.province, t.town, t.electors, t.electors_m, t.voters, t.voters_m, t.votes_yes,
+  t.votes_no, t.votes_blank, t.votes_invalid, t.votes_contested, c.status AS reason
+FROM town_returns t JOIN classified c ON t.row_id = c.row_id
+WHERE c.status <> 'clean'"""
+
+RECOVERY_CANDIDATES_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT row_id, status, region, province, town, electors, electors_m, voters, voters_m, votes_yes, votes_no,
+  votes_blank, votes_invalid, votes_contested
+FROM classified WHERE status IN ('dirty', 'zero')"""
+
+UNRECOVERABLE_ROWS_SQL = f"""WITH {RECOVERY_CTE}
+SELECT row_id FROM cand WHERE v0 = 0 AND vm = 0 AND y = 0 AND n = 0"""
+
+REBUILD_VOTERS_SQL = f"""WITH {RECOVERY_CTE}
+SELECT row_id, CASE WHEN v0 > 0 THEN v0 ELSE y + n + b + i + c END AS voters, v0 = 0 AS rebuilt
+FROM cand WHERE NOT (v0 = 0 AND vm = 0 AND y = 0 AND n = 0)"""
+
+ATTACH_PROVINCE_RATIOS_SQL = f"""WITH {RECOVERY_CTE}
+SELECT cand.row_id, cand.province, r.turnout, r.male_voter_ratio, r.male_elector_ratio
+FROM cand LEFT JOIN ratios r ON cand.province = r.province"""
+
+IMPUTE_BY_RATIO_SQL = f"""WITH {RECOVERY_CTE}
+SELECT cand.row_id,
+  CASE WHEN r.turnout = 0 THEN NULL ELSE CAST(floor(v0 / r.turnout) AS BIGINT) END AS electors_est,
+  CAST(floor(e * r.male_elector_ratio) AS BIGINT) AS electors_m_est,
+  CAST(floor(e * r.turnout) AS BIGINT) AS voters_est,
+  CAST(floor(v0 * r.male_voter_ratio) AS BIGINT) AS voters_m_est
+FROM cand LEFT JOIN ratios r ON cand.province = r.province"""
+
+_EXPLORE = _recovery_cte(False)
+
+EXPLORE_REPORTS_SQL = f"""WITH {_EXPLORE},
+clean AS (SELECT region, e, em, v, vm, y, n, b, i, c FROM classified WHERE status = 'clean'),
+both_rows AS (SELECT * FROM clean UNION ALL SELECT region, e, em, v, vm, y, n, b, i, c FROM recovered)
+SELECT 'clean' AS report, * FROM ({_report_select('region', 'clean', rounded=False)})
+UNION ALL
+SELECT 'recovered' AS report, * FROM ({_report_select('region', 'both_rows', rounded=False)})"""
+
+_NAME_COLS = ("region", "province", "town")
+
+DESCRIBE_TEXT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column,
+  (SELECT count({c}) FROM town_returns) AS count,
+  (SELECT count(DISTINCT {c}) FROM town_returns) AS distinct,
+  (SELECT value FROM (SELECT {c} AS value, count(*) AS f FROM town_returns WHERE {c} IS NOT NULL GROUP BY {c})
+     ORDER BY f DESC, value LIMIT 1) AS top,
+  (SELECT max(f) FROM (SELECT count(*) AS f FROM town_returns WHERE {c} IS NOT NULL GROUP BY {c})) AS freq"""
+    for c in _NAME_COLS
+)
+
+COLUMN_INFO_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, '{'bigint' if c == 'row_id' else 'string'}' AS data_type, "
+    f"CAST({k + 1} AS INTEGER) AS position, count({c}) AS non_null FROM town_returns"
+    for k, c in enumerate(_RAW.split(", "))
+)
+
+DESCRIBE_CONTESTED_SQL = "\nUNION ALL\n".join(
+    f"""SELECT grp, '{c}' AS column, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std,
+  min(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,
+  quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM (SELECT CASE WHEN {_int('votes_contested')} > 0 THEN 'contested' ELSE 'none' END AS grp, {_int(c)} AS x
+      FROM town_returns WHERE ({_int('votes_contested')}) IS NOT NULL)
+GROUP BY grp"""
+    for c in _COUNT_NAMES
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "classify_rows": CLASSIFY_ROWS_SQL,
@@ -374,4 +531,31 @@ REFERENCE_SQL = {
     "measure_series": MEASURE_SERIES_SQL,
     "flagged_rows": FLAGGED_ROWS_SQL,
     "salvage_digits": SALVAGE_DIGITS_SQL,
+    "trim_names": TRIM_NAMES_SQL,
+    "cast_counts": CAST_COUNTS_SQL,
+    "fill_nulls": FILL_NULLS_SQL,
+    "drop_nulls": DROP_NULLS_SQL,
+    "null_rows": NULL_ROWS_SQL,
+    "dirty_rows": DIRTY_ROWS_SQL,
+    "drop_dirty": DROP_DIRTY_SQL,
+    "checksum_violations": CHECKSUM_VIOLATIONS_SQL,
+    "enforce_checksum": ENFORCE_CHECKSUM_SQL,
+    "drop_zero_rows": DROP_ZERO_ROWS_SQL,
+    "all_zero_ballots": ALL_ZERO_BALLOTS_SQL,
+    "drop_blank_towns": DROP_BLANK_TOWNS_SQL,
+    "outlier_rows": OUTLIER_ROWS_SQL,
+    "keep_known_regions": KEEP_KNOWN_REGIONS_SQL,
+    "self_listed_regions": SELF_LISTED_REGIONS_SQL,
+    "lookup_town": LOOKUP_TOWN_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "quarantine_rows": QUARANTINE_ROWS_SQL,
+    "recovery_candidates": RECOVERY_CANDIDATES_SQL,
+    "unrecoverable_rows": UNRECOVERABLE_ROWS_SQL,
+    "rebuild_voters": REBUILD_VOTERS_SQL,
+    "attach_province_ratios": ATTACH_PROVINCE_RATIOS_SQL,
+    "impute_by_ratio": IMPUTE_BY_RATIO_SQL,
+    "explore_reports": EXPLORE_REPORTS_SQL,
+    "describe_text": DESCRIBE_TEXT_SQL,
+    "column_info": COLUMN_INFO_SQL,
+    "describe_contested": DESCRIBE_CONTESTED_SQL,
 }
