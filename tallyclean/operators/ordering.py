@@ -6,11 +6,10 @@ column.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bits of ``monotonically_increasing_id`` that number rows within a partition.
-_ROW_BITS = 33
 
 
 def preview(df: DataFrame, order_by: str, n: int = 20, offset: int = 0) -> DataFrame:
@@ -22,27 +21,29 @@ def preview(df: DataFrame, order_by: str, n: int = 20, offset: int = 0) -> DataF
     return df.orderBy(order_by).offset(offset).limit(n)
 
 
-def with_positions(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def with_positions(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
     """Add ``position``: the number of rows whose ``key`` is smaller (keys unique).
 
-    The rows are range-partitioned by ``key`` (Spark samples the keys, so ranges
-    are balanced whatever their distribution) and sorted within each range.
-    The sorted rows are checkpointed to the shared checkpoint folder, which
-    fixes their partition and row numbers; the size of each range, one row per
-    partition, gives every partition its starting position.  No step puts the
-    whole table in one task and the result survives the loss of an executor.
+    The key range is cut into ``buckets`` ranges of about equal row counts at
+    approximate quantiles of the key (one small job; only the cut points reach
+    the driver).  Rows are assigned to ranges by ``Bucketizer``, a pure
+    function of the key, so every use and every re-run after an executor loss
+    agrees.  A range's start is the number of rows in the ranges before it
+    (one row per range, broadcast); a row's rank inside its range comes from a
+    window over that range alone.  No step puts the whole table in one task.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key).sortWithinPartitions(key)
-    numbered = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), _ROW_BITS)
-    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
-    starts = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size"))
-        .alias("_start"),
+    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    cuts = df.approxQuantile(key, [i / n for i in range(1, n)], 0.001) if n > 1 else []
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    as_double = df.withColumn("_key_double", F.col(key).cast("double"))
+    bucketizer = Bucketizer(splits=splits, inputCol="_key_double", outputCol="_range", handleInvalid="keep")
+    ranged = bucketizer.transform(as_double)
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    running = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0))
+    starts = sizes.select("_range", (running - F.col("_size")).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
+    placed = ranged.withColumn("_rank", rank).join(F.broadcast(starts), "_range")
+    return placed.withColumn("position", F.col("_start") + F.col("_rank")).drop(
+        "_key_double", "_range", "_rank", "_start"
     )
-    local = F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS)
-    placed = numbered.withColumn("_part", part).join(F.broadcast(starts), "_part")
-    return placed.withColumn("position", F.col("_start") + local).drop("_mid", "_part", "_start")

@@ -71,7 +71,7 @@ def test_checksum_rules_split_readable_rows(spark):
 
 def test_positions_are_ranks(spark):
     df = spark.createDataFrame([(k * 7 + 3,) for k in range(500)], "row_id long").repartition(5)
-    placed = ordering.with_positions(df, "row_id", partitions=4)
+    placed = ordering.with_positions(df, "row_id", buckets=4)
     got = sorted((r["row_id"], r["position"]) for r in placed.collect())
     assert got == [(k * 7 + 3, k) for k in range(500)]
 
