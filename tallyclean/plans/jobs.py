@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyclean.operators import aggregate, conform, ordering, profile, recover, routing, rules
+from tallyclean.operators import aggregate, audit, conform, ordering, profile, recover, routing, rules
 from tallyclean.plans import pipelines, reports
 from tallyclean.session import fresh_dir
 from tallyclean.sources import lines as line_readers
@@ -425,3 +425,23 @@ def write_report_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'report-parts')}/strict"
     writers.write_report_parts(strict_report(spark, tables_dir), path)
     return writers.read_report_parts(spark, path)
+
+
+# --- audits -----------------------------------------------------------------------------
+
+
+def repeated_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns that repeat an earlier return cell for cell under a new row id."""
+    repeats = audit.repeated_rows(load_returns(spark, tables_dir))
+    return repeats.withColumnRenamed("first_id", "first_row_id")
+
+
+def retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that repeat an earlier message of their topic partition byte for byte."""
+    return msg.retried_messages(load_messages(spark, tables_dir))
+
+
+def province_region_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province names found under more than one (repaired) region."""
+    raw = conform.trim_names(load_returns(spark, tables_dir).select(ROW_ID, REGION, PROVINCE), (REGION, PROVINCE))
+    return audit.province_region_conflicts(conform.repair_regions(raw, load_regions(spark, tables_dir)))

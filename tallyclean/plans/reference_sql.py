@@ -497,6 +497,30 @@ GROUP BY grp"""
     for c in _COUNT_NAMES
 )
 
+_NULL_SAFE_CELLS = " AND ".join(f"t.{c} IS NOT DISTINCT FROM g.{c}" for c in _FIELD_NAMES)
+
+REPEATED_RETURNS_SQL = f"""WITH g AS (
+  SELECT {", ".join(_FIELD_NAMES)}, min(row_id) AS first_row_id, count(*) AS copies
+  FROM town_returns GROUP BY ALL HAVING count(*) > 1
+)
+SELECT t.row_id, g.first_row_id, g.copies
+FROM town_returns t JOIN g ON {_NULL_SAFE_CELLS}
+WHERE t.row_id <> g.first_row_id"""
+
+RETRIED_MESSAGES_SQL = """WITH g AS (
+  SELECT topic, "partition", value, min("offset") AS first_offset
+  FROM vote_messages GROUP BY topic, "partition", value HAVING count(*) > 1
+)
+SELECT m.topic, m."partition", m."offset", g.first_offset
+FROM vote_messages m JOIN g ON m.topic IS NOT DISTINCT FROM g.topic
+  AND m."partition" IS NOT DISTINCT FROM g."partition" AND m.value IS NOT DISTINCT FROM g.value
+WHERE m."offset" <> g.first_offset"""
+
+PROVINCE_REGION_CONFLICTS_SQL = f"""WITH {CLASSIFIED_CTE},
+pairs AS (SELECT province, region, count(*) AS n FROM classified WHERE province IS NOT NULL GROUP BY province, region)
+SELECT province, list_sort(list(region)) AS regions, sum(n) AS rows
+FROM pairs GROUP BY province HAVING count(*) > 1"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "classify_rows": CLASSIFY_ROWS_SQL,
@@ -558,4 +582,7 @@ REFERENCE_SQL = {
     "describe_text": DESCRIBE_TEXT_SQL,
     "column_info": COLUMN_INFO_SQL,
     "describe_contested": DESCRIBE_CONTESTED_SQL,
+    "repeated_returns": REPEATED_RETURNS_SQL,
+    "retried_messages": RETRIED_MESSAGES_SQL,
+    "province_region_conflicts": PROVINCE_REGION_CONFLICTS_SQL,
 }
