@@ -55,7 +55,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        # Twelve significant digits: sums of doubles may differ in the last bits.
+        return float(f"{v:.12g}")
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     return v
