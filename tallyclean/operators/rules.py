@@ -81,15 +81,20 @@ def readable_condition(cols: tuple[str, ...]) -> Column:
     return _all([signed_int(c).isNotNull() for c in cols])
 
 
-def checksum_differs() -> Column:
-    """Voters differ from the sum of the five ballots (inputs must be readable)."""
-    ballots = _sum_exact([signed_int(c) for c in BALLOTS])
-    return signed_int(VOTERS).cast("decimal(24,0)") != ballots
+def checksum_differs(values: dict[str, Column] | None = None) -> Column:
+    """Voters differ from the sum of the five ballots (inputs must be readable).
+
+    ``values`` may hold the already built integer columns, keyed by name.
+    """
+    v = values or {c: signed_int(c) for c in (VOTERS, *BALLOTS)}
+    ballots = _sum_exact([v[c] for c in BALLOTS])
+    return v[VOTERS].cast("decimal(24,0)") != ballots
 
 
-def zero_condition(cols: tuple[str, ...] = NON_ZERO) -> Column:
+def zero_condition(cols: tuple[str, ...] = NON_ZERO, values: dict[str, Column] | None = None) -> Column:
     """Any listed cell is an integer equal to 0; never null."""
-    return _any([F.coalesce(signed_int(c) == 0, F.lit(False)) for c in cols])
+    v = values or {c: signed_int(c) for c in cols}
+    return _any([F.coalesce(v[c] == 0, F.lit(False)) for c in cols])
 
 
 def status_column(
@@ -101,19 +106,22 @@ def status_column(
 
     ``region_known`` (a boolean) and ``check_blank_town`` switch on the two
     checks of the strict reading.  ``names_required`` lists the name columns
-    whose null makes a row ``missing``.
+    whose null makes a row ``missing``.  Each cell's integer value is built
+    once and shared by the rules that read it.
     """
+    values = {c: signed_int(c) for c in COUNTS}
+    false = F.lit(False)
     status = F
     if region_known is not None:
-        status = status.when(~F.coalesce(region_known, F.lit(False)), F.lit(UNKNOWN_REGION))
+        status = status.when(~F.coalesce(region_known, false), F.lit(UNKNOWN_REGION))
     if check_blank_town:
         status = status.when(F.coalesce(F.length(F.col(TOWN)) == 0, F.lit(True)), F.lit(BLANK_TOWN))
-    missing = _any([F.col(n).isNull() for n in names_required] + [signed_int(c).isNull() for c in UNGUARDED])
+    missing = _any([F.col(n).isNull() for n in names_required] + [values[c].isNull() for c in UNGUARDED])
     return (
         status.when(dirty_condition(), F.lit(DIRTY))
         .when(missing, F.lit(MISSING))
-        .when(checksum_differs(), F.lit(CHECKSUM))
-        .when(zero_condition(), F.lit(ZERO))
+        .when(checksum_differs(values), F.lit(CHECKSUM))
+        .when(zero_condition(NON_ZERO, values), F.lit(ZERO))
         .otherwise(F.lit(CLEAN))
     )
 
@@ -171,10 +179,11 @@ def checksum_violations(df: DataFrame) -> DataFrame:
     Returns ``row_id``, ``voters`` and ``ballot_sum``.  Rows with an unreadable
     voters or ballot cell are not considered.
     """
+    values = {c: signed_int(c) for c in (VOTERS, *BALLOTS)}
     considered = df.where(readable_condition((VOTERS, *BALLOTS)))
-    ballots = _sum_exact([signed_int(c) for c in BALLOTS])
-    return considered.where(checksum_differs()).select(
-        ROW_ID, signed_int(VOTERS).alias(VOTERS), ballots.cast("long").alias("ballot_sum")
+    ballots = _sum_exact([values[c] for c in BALLOTS])
+    return considered.where(checksum_differs(values)).select(
+        ROW_ID, values[VOTERS].alias(VOTERS), ballots.cast("long").alias("ballot_sum")
     )
 
 
