@@ -12,6 +12,13 @@ from tallyclean.spec import NAMES, PROVINCE, REGION, REGION_RULES, TOWN
 _KNOWN = "_known_region"
 
 
+def project(df: DataFrame, cols: list[str | int], labels: list[str] | None = None) -> DataFrame:
+    """Select columns by name or position, in the given order, optionally relabelled."""
+    names = [df.columns[c] if isinstance(c, int) else c for c in cols]
+    labels = labels or names
+    return df.select(*[F.col(n).alias(label) for n, label in zip(names, labels, strict=True)])
+
+
 def trim_names(df: DataFrame, cols: tuple[str, ...] = NAMES) -> DataFrame:
     """Strip leading and trailing Unicode white space from the name columns.
 
@@ -105,6 +112,7 @@ def conform_names(raw: DataFrame, regions: DataFrame | None, fallback: str = REG
 
 __all__ = [
     "conform_names",
+    "project",
     "drop_blank_towns",
     "keep_known_regions",
     "lookup_town",

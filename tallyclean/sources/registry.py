@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyclean.spec import REGION, REGION_RULES
@@ -23,3 +23,14 @@ def reference_regions(registry: DataFrame, hand_added: tuple[str, ...] = REGION_
     )
     extra = spark.createDataFrame([(name,) for name in hand_added], f"{REGION} string")
     return listed.unionByName(extra).distinct()
+
+
+REGISTRY_DDL = (
+    "page_id int, fetched_at timestamp, result struct<records: array<struct<rec_id: bigint, "
+    "region: string, province: string, town: string>>, total: int>"
+)
+
+
+def read_registry_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Fetched registry pages stored as JSON documents (one page per file or line)."""
+    return spark.read.schema(REGISTRY_DDL).option("multiLine", True).json(path)

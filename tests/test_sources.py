@@ -88,3 +88,38 @@ def test_report_parts_refuse_to_overwrite(spark, scratch):
     )
     with pytest.raises(Exception):
         write_report_parts(report, path)
+
+
+def test_files_on_disk(spark, scratch):
+    import json
+    import os
+
+    from tallyclean.sources.lines import read_delimited, read_text_lines
+    from tallyclean.sources.registry import read_registry_pages, reference_regions
+
+    folder = os.path.join(scratch, "files-on-disk")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part1.csv"), "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n" + "\n".join(golden.LINES[:9]) + "\n")
+    with open(os.path.join(folder, "part2.csv"), "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n" + "\n".join(golden.LINES[9:]) + "\n")
+    read = read_delimited(spark, folder)
+    assert read.count() == len(golden.LINES)
+    assert read.where("town = 'T05'").first()["electors"] is None
+    assert read.where("town = '   '").count() == 1
+
+    lines = read_text_lines(spark, folder)
+    strict = read_return_lines(lines)
+    assert strict.count() == len(golden.LINES)
+    assert sorted(r[0] for r in reports.strict_report(strict, golden.regions(spark)).select("region").collect()) == [
+        "SICILIA", "UMBRIA", "VALLE D'AOSTA"
+    ]
+    assert read_returns_file(lines).count() == len(golden.LINES)
+
+    pages = os.path.join(scratch, "registry-pages")
+    os.makedirs(pages)
+    page = {"page_id": 1, "result": {"records": [{"rec_id": 1, "region": "Umbria"}, {"rec_id": 2, "region": None}], "total": 2}}
+    with open(os.path.join(pages, "page1.json"), "w", encoding="utf-8") as fh:
+        json.dump(page, fh)
+    got = sorted(r[0] for r in reference_regions(read_registry_pages(spark, pages), ("EXTRA",)).collect())
+    assert got == ["EXTRA", "UMBRIA"]
