@@ -21,7 +21,13 @@ def preview(df: DataFrame, order_by: str, n: int = 20, offset: int = 0) -> DataF
     return df.orderBy(order_by).offset(offset).limit(n)
 
 
-def with_positions(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+# Rows per key range when ranking rows: one range is sorted by one task.
+ROWS_PER_RANGE = 2_000_000
+
+
+def with_positions(
+    df: DataFrame, key: str, buckets: int | None = None, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """Add ``position``: the number of rows whose ``key`` is smaller (keys unique).
 
     The key range is cut into ``buckets`` ranges of about equal row counts at
@@ -31,9 +37,16 @@ def with_positions(df: DataFrame, key: str, buckets: int | None = None) -> DataF
     agrees.  A range's start is the number of rows in the ranges before it
     (one row per range, broadcast); a row's rank inside its range comes from a
     window over that range alone.  No step puts the whole table in one task.
+
+    Without ``buckets`` the number of ranges grows with the table: at least the
+    shuffle partition count, and enough that a range holds about
+    ``rows_per_range`` rows (one count, which Parquet answers from metadata).
     """
     spark = df.sparkSession
-    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    if buckets is None:
+        rows = df.count()
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_range))
+    n = max(buckets, 1)
     cuts = df.approxQuantile(key, [i / n for i in range(1, n)], 0.001) if n > 1 else []
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     as_double = df.withColumn("_key_double", F.col(key).cast("double"))
