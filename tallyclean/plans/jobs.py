@@ -47,7 +47,18 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Turnout and vote shares by region over valid returns (the flagship report)."""
+    """Turnout and vote shares by region over valid returns (the flagship report).
+
+    The report is written as one CSV file with display headers, rows ordered by
+    region, into a fresh folder under the checkpoint root; the rows are returned
+    as read back from that file.
+    """
+    path = f"{fresh_dir(spark, 'clean-report')}/returns-aggregated.csv"
+    writers.write_report_csv(_clean_report(spark, tables_dir), path)
+    return writers.read_report_csv(spark, path)
+
+
+def _clean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.clean_report(load_returns(spark, tables_dir), load_regions(spark, tables_dir))
 
 
@@ -147,7 +158,10 @@ def classify_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.quarantine(load_returns(spark, tables_dir))
+    """Write the rejected returns with their reason to a quarantine table and return it."""
+    path = fresh_dir(spark, "quarantine")
+    rules.quarantine(load_returns(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,7 +430,7 @@ def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the clean report as one CSV file with display headers; return it read back."""
     path = f"{fresh_dir(spark, 'report')}/returns-aggregated.csv"
-    writers.write_report_csv(clean_report(spark, tables_dir), path)
+    writers.write_report_csv(_clean_report(spark, tables_dir), path)
     return writers.read_report_csv(spark, path)
 
 
