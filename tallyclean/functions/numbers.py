@@ -58,7 +58,22 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
-def rounded_ratio(num: Column | str, den: Column | str, decimals: int | None = 4) -> Column:
-    """Ratio rounded half up to ``decimals`` places (None leaves it unrounded)."""
+def rounded_ratio(
+    num: Column | str, den: Column | str, decimals: int | None = 4, rounding: str = "half_up"
+) -> Column:
+    """Ratio rounded to ``decimals`` places (None leaves it unrounded).
+
+    ``rounding`` is ``half_up`` (ties away from zero, on the decimal value) or
+    ``numpy`` (``rint(x * 10**d) / 10**d``: ties to even on the binary value, as
+    NumPy's ``round`` does).  They differ only on ties, by one unit in the last
+    place.
+    """
     r = ratio(num, den)
-    return r if decimals is None else F.round(r, decimals)
+    if decimals is None:
+        return r
+    if rounding == "numpy":
+        scale = float(10**decimals)
+        return F.rint(r * scale) / scale
+    if rounding != "half_up":
+        raise ValueError(f"unknown rounding: {rounding}")
+    return F.round(r, decimals)

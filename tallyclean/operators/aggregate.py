@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyclean.functions.numbers import ratio, rounded_ratio
+from tallyclean.functions.numbers import ratio
+from tallyclean.functions.numbers import rounded_ratio as _rounded
 from tallyclean.operators.rules import STATUS
 from tallyclean.spec import (
     CLEAN,
@@ -41,11 +42,15 @@ def group_totals(typed: DataFrame, keys: Sequence[str], with_rows: bool = True)
     return typed.groupBy(*keys).agg(*aggs)
 
 
-def share_columns(decimals: int | None = 4) -> list:
+def share_columns(decimals: int | None = 4, rounding: str = "half_up") -> list:
     """The report columns over a row of region sums.
 
     Ratios of sums, never clamped; a zero denominator gives null.
     """
+
+    def rounded_ratio(num: str, den: str, places: int | None) -> Column:
+        return _rounded(num, den, places, rounding)
+
     return [
         F.col(ELECTORS_M),
         F.try_subtract(F.col(ELECTORS), F.col(ELECTORS_M)).alias("electors_f"),

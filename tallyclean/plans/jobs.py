@@ -459,3 +459,8 @@ def province_region_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Province names found under more than one (repaired) region."""
     raw = conform.trim_names(load_returns(spark, tables_dir).select(ROW_ID, REGION, PROVINCE), (REGION, PROVINCE))
     return audit.province_region_conflicts(conform.repair_regions(raw, load_regions(spark, tables_dir)))
+
+
+def early_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages stamped earlier than a message at a lower offset of their topic partition."""
+    return msg.early_messages(load_messages(spark, tables_dir))

@@ -521,6 +521,15 @@ pairs AS (SELECT province, region, count(*) AS n FROM classified WHERE province
 SELECT province, list_sort(list(region)) AS regions, sum(n) AS rows
 FROM pairs GROUP BY province HAVING count(*) > 1"""
 
+EARLY_MESSAGES_SQL = """SELECT topic, "partition", "offset", "timestamp", prior_max,
+  (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 AS lag_seconds
+FROM (
+  SELECT topic, "partition", "offset", "timestamp",
+    max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM vote_messages)
+WHERE "timestamp" < prior_max"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "classify_rows": CLASSIFY_ROWS_SQL,
@@ -585,4 +594,5 @@ REFERENCE_SQL = {
     "repeated_returns": REPEATED_RETURNS_SQL,
     "retried_messages": RETRIED_MESSAGES_SQL,
     "province_region_conflicts": PROVINCE_REGION_CONFLICTS_SQL,
+    "early_messages": EARLY_MESSAGES_SQL,
 }

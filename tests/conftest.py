@@ -6,6 +6,7 @@ sets comes from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -59,6 +60,8 @@ def _norm(v):
         return float(f"{v:.12g}")
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 

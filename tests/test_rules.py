@@ -97,3 +97,11 @@ def test_describe_text_breaks_ties_by_value(spark):
     out = {r["column"]: r for r in profile.describe_text(spark.createDataFrame(rows, schema)).collect()}
     assert (out["region"]["count"], out["region"]["distinct"], out["region"]["top"], out["region"]["freq"]) == (5, 3, "A", 2)
     assert out["province"]["count"] == 0 and out["province"]["top"] is None
+
+
+def test_rounding_modes(spark):
+    from tallyclean.functions.numbers import rounded_ratio
+
+    df = spark.createDataFrame([(1, 32), (3, 20000), (1, 20000), (5, 0)], "a long, b long")
+    got = [tuple(r) for r in df.select(rounded_ratio("a", "b", 4), rounded_ratio("a", "b", 4, "numpy")).collect()]
+    assert got == [(0.0313, 0.0312), (0.0002, 0.0001), (0.0001, 0.0), (None, None)]
