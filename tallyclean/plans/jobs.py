@@ -464,3 +464,8 @@ def province_region_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 def early_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages stamped earlier than a message at a lower offset of their topic partition."""
     return msg.early_messages(load_messages(spark, tables_dir))
+
+
+def province_recovered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares by region and province over clean plus recovered returns."""
+    return reports.province_recovered_report(load_returns(spark, tables_dir), load_regions(spark, tables_dir))

@@ -530,6 +530,14 @@ FROM (
   FROM vote_messages)
 WHERE "timestamp" < prior_max"""
 
+PROVINCE_RECOVERED_REPORT_SQL = f"""WITH {RECOVERY_CTE},
+rows AS (
+  SELECT region, province, e, em, v, vm, y, n, b, i, c FROM classified WHERE status = 'clean'
+  UNION ALL
+  SELECT region, province, e, em, v, vm, y, n, b, i, c FROM recovered
+)
+{_report_select('region, province', 'rows')}"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "classify_rows": CLASSIFY_ROWS_SQL,
@@ -595,4 +603,5 @@ REFERENCE_SQL = {
     "retried_messages": RETRIED_MESSAGES_SQL,
     "province_region_conflicts": PROVINCE_REGION_CONFLICTS_SQL,
     "early_messages": EARLY_MESSAGES_SQL,
+    "province_recovered_report": PROVINCE_RECOVERED_REPORT_SQL,
 }

@@ -151,18 +151,19 @@ def contributions(classified: DataFrame, ratios: DataFrame, male_voters_base: st
     rebuilt = cascade(attach_province_ratios(values, ratios), male_voters_base, F.col("_cand"), "_kept")
     return rebuilt.select(
         REGION,
+        PROVINCE,
         F.col("_clean"),
         (F.col("_cand") & F.col("_kept")).alias("_recovered"),
         *COUNTS,
     )
 
 
-def _region_rows(contrib: DataFrame) -> DataFrame:
-    """Per region: input rows, clean rows, recovered rows, and two sets of sums."""
+def _region_rows(contrib: DataFrame, keys: tuple[str, ...] = (REGION,)) -> DataFrame:
+    """Per group: input rows, clean rows, recovered rows, and two sets of sums."""
     clean_sums = [F.try_sum(F.when(F.col("_clean"), F.col(c))).alias(f"clean_{c}") for c in COUNTS]
     both = F.col("_clean") | F.col("_recovered")
     all_sums = [F.try_sum(F.when(both, F.col(c))).alias(f"all_{c}") for c in COUNTS]
-    return contrib.groupBy(REGION).agg(
+    return contrib.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("_clean")).alias("clean_rows"),
         F.count_if(F.col("_recovered")).alias("recovered_rows"),
@@ -263,3 +264,18 @@ def explore_reports(raw: DataFrame) -> DataFrame:
     )
     split = rows.select(REGION, F.inline(pair)).where(F.col("_has"))
     return split.select("report", REGION, *share_columns(None)).orderBy("report", REGION)
+
+
+def province_recovered_report(
+    raw: DataFrame, regions: DataFrame, decimals: int | None = 4, fallback: str = REGION_RULES.fallback
+) -> DataFrame:
+    """Shares by (region, province) over clean plus recovered rows, without the gate.
+
+    Shows where recovery moves the shares; the same two passes as the region
+    report, grouped one level down.
+    """
+    classified = classified_returns(raw, regions, fallback)
+    rows = _region_rows(contributions(classified, recovery_ratios(classified)), (REGION, PROVINCE))
+    has_rows = (F.col("clean_rows") + F.col("recovered_rows")) > 0
+    kept = rows.where(has_rows).select(REGION, PROVINCE, *[F.col(f"all_{c}").alias(c) for c in COUNTS])
+    return kept.select(REGION, PROVINCE, *share_columns(decimals)).orderBy(REGION, PROVINCE)
