@@ -18,6 +18,7 @@ from tallyclean.sources import lines as line_readers
 from tallyclean.sources import registry, writers
 from tallyclean.sources.tables import read_table
 from tallyclean.streaming import messages as msg
+from tallyclean.streaming import consumer
 from tallyclean.streaming.consumer import publish, stream_totals, subscribe
 from tallyclean.spec import COUNTS, PROVINCE, REGION, ROW_ID, TOWN
 
@@ -469,3 +470,8 @@ def early_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def province_recovered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shares by region and province over clean plus recovered returns."""
     return reports.province_recovered_report(load_returns(spark, tables_dir), load_regions(spark, tables_dir))
+
+
+def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the message log as a stream; per topic, good messages and drops by reason."""
+    return consumer.stream_status_counts(spark, _message_stream(spark, tables_dir), fresh_dir(spark, "stream-status"))

@@ -133,3 +133,17 @@ def test_replay_equals_lenient(spark, table_set):
     assert sorted(map(tuple, jobs.replay_report(spark, tables).collect())) == sorted(
         map(tuple, jobs.lenient_report(spark, tables).collect())
     )
+
+
+@pytest.mark.parametrize("table_set", ("sf0.001", "odd"))
+def test_stream_status_counts_equal_batch(spark, table_set):
+    from pyspark.sql import functions as F
+
+    from tallyclean.streaming.messages import parse_messages
+
+    tables = data_dir(table_set)
+    parsed = parse_messages(jobs.load_messages(spark, tables))
+    batch = parsed.groupBy("topic", F.coalesce("reason", F.lit("good")).alias("status")).count()
+    got = sorted(map(tuple, jobs.stream_status_counts(spark, tables).collect()))
+    assert got == sorted(map(tuple, batch.collect()))
+    assert {s for _, s, _ in got} >= {"good", "field_count"}
