@@ -64,10 +64,12 @@ def share_columns(decimals: int | None = 4, rounding: str = "half_up") -> list:
     ]
 
 
-def share_report(typed: DataFrame, keys: Sequence[str], decimals: int | None = 4) -> DataFrame:
+def share_report(
+    typed: DataFrame, keys: Sequence[str], decimals: int | None = 4, rounding: str = "half_up"
+) -> DataFrame:
     """Turnout and vote shares per group over typed rows, ordered by the keys."""
     totals = group_totals(typed, keys, with_rows=False)
-    return totals.select(*keys, *share_columns(decimals)).orderBy(*keys)
+    return totals.select(*keys, *share_columns(decimals, rounding)).orderBy(*keys)
 
 
 def totals_where(df: DataFrame, keys: Sequence[str], counted: Column, values: dict[str, Column]) -> DataFrame:
@@ -91,11 +93,16 @@ def totals_where(df: DataFrame, keys: Sequence[str], counted: Column, values: di
 
 
 def share_report_where(
-    df: DataFrame, keys: Sequence[str], counted: Column, values: dict[str, Column], decimals: int | None = 4
+    df: DataFrame,
+    keys: Sequence[str],
+    counted: Column,
+    values: dict[str, Column],
+    decimals: int | None = 4,
+    rounding: str = "half_up",
 ) -> DataFrame:
     """The share report over the rows where ``counted`` holds (see :func:`totals_where`)."""
     totals = totals_where(df, keys, counted, values)
-    return totals.select(*keys, *share_columns(decimals)).orderBy(*keys)
+    return totals.select(*keys, *share_columns(decimals, rounding)).orderBy(*keys)
 
 
 def ratio_columns() -> list[Column]:

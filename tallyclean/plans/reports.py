@@ -69,11 +69,19 @@ def clean_totals(classified: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def clean_report(
-    raw: DataFrame, regions: DataFrame, decimals: int | None = 4, fallback: str = REGION_RULES.fallback
+    raw: DataFrame,
+    regions: DataFrame,
+    decimals: int | None = 4,
+    fallback: str = REGION_RULES.fallback,
+    rounding: str = "half_up",
 ) -> DataFrame:
-    """Turnout and vote shares by repaired region over clean rows only."""
+    """Turnout and vote shares by repaired region over clean rows only.
+
+    ``rounding="numpy"`` rounds ties to even on the binary value instead of
+    half up (see :func:`tallyclean.functions.numbers.rounded_ratio`).
+    """
     classified = classified_returns(raw, regions, fallback)
-    return share_report_where(classified, [REGION], F.col(STATUS) == CLEAN, typed_values(), decimals)
+    return share_report_where(classified, [REGION], F.col(STATUS) == CLEAN, typed_values(), decimals, rounding)
 
 
 def province_share_report(raw: DataFrame, regions: DataFrame, fallback: str = REGION_RULES.fallback) -> DataFrame:

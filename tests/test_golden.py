@@ -142,3 +142,12 @@ def test_province_ratios(raw, regions):
     assert got["TERNI"] == pytest.approx((2000 / 3000, 990 / 2000, 1460 / 3000))
     assert got["ENNA"] == pytest.approx((2400 / 4400, 1210 / 2400, 2090 / 4400))
     assert got["AOSTA"] == pytest.approx((0.8, 0.5, 0.5))
+
+
+def test_numpy_rounding_differs_only_on_ties(raw, regions):
+    numpy_rows = {r[0]: r for r in reports.clean_report(raw, regions, fallback=golden.FALLBACK, rounding="numpy").collect()}
+    # 25/800 = 0.03125 is a tie: half up gives 0.0313, ties-to-even on the binary value 0.0312.
+    assert numpy_rows["VALLE D'AOSTA"]["blank_share"] == 0.0312
+    for expected in X1:
+        got = numpy_rows[expected[0]]
+        assert all(abs(a - b) <= 0.0001 + 1e-12 for a, b in zip(got[4:], expected[4:], strict=True))
