@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyclean.operators import aggregate, audit, conform, ordering, profile, recover, routing, rules
-from tallyclean.plans import pipelines, reports
+from tallyclean.plans import flows, reports
 from tallyclean.session import fresh_dir
 from tallyclean.sources import lines as line_readers
 from tallyclean.sources import registry, writers
@@ -75,8 +75,8 @@ def recovered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows when the gate stays closed.
     """
     raw, regions = load_returns(spark, tables_dir), load_regions(spark, tables_dir)
-    outcome = pipelines.clean_and_recover(raw, regions, fresh_dir(spark, "cleaning"))
-    return pipelines.read_recovered(spark, outcome)
+    outcome = flows.clean_and_recover(raw, regions, fresh_dir(spark, "cleaning"))
+    return flows.read_recovered(spark, outcome)
 
 
 def lenient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,13 +416,13 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the message log as a stream and return the report written at the end."""
-    return pipelines.stream_report(spark, tables_dir, fresh_dir(spark, "stream-report"), files=f"{MESSAGES}.parquet")
+    return flows.stream_report(spark, tables_dir, fresh_dir(spark, "stream-report"), files=f"{MESSAGES}.parquet")
 
 
 def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the returns to a fresh log, consume it as a stream and report."""
     raw, regions = load_returns(spark, tables_dir), load_regions(spark, tables_dir)
-    return pipelines.replay_report(raw, regions, fresh_dir(spark, "replay"))
+    return flows.replay_report(raw, regions, fresh_dir(spark, "replay"))
 
 
 # --- report files ---------------------------------------------------------------------

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyclean.operators import conform, recover, routing
-from tallyclean.plans import pipelines, reports
+from tallyclean.plans import flows, reports
 from tallyclean.sources.lines import read_return_lines
 from tallyclean.spec import COUNTS, ELECTORS
 from tests import golden
@@ -112,7 +112,7 @@ def test_lenient_report(raw, regions):
 
 
 def test_replayed_stream_equals_lenient(raw, regions, scratch):
-    got = pipelines.replay_report(raw, regions, f"{scratch}/golden-replay", fallback=golden.FALLBACK)
+    got = flows.replay_report(raw, regions, f"{scratch}/golden-replay", fallback=golden.FALLBACK)
     assert _rows(got) == X4
 
 
