@@ -127,7 +127,6 @@ def self_listed_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform.self_listed_regions(load_returns(spark, tables_dir))
 
 
-
 def region_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = conform.trim_names(load_returns(spark, tables_dir).select(ROW_ID, REGION, PROVINCE), (REGION, PROVINCE))
     return conform.region_provinces(conform.repair_regions(raw, load_regions(spark, tables_dir)))
