@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE = " \t\n\x0b\f\r"
 BETWEEN_WORDS = "[ \\t-\\r]+"
 MARK_WORDS = 1 << 14  # 64-bit words of the bitmap of wanted shingles: a million bits
 
@@ -18,8 +17,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The words of a text; none for a null or blank text."""
-    return F.array_remove(F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE)), BETWEEN_WORDS), "")
+    """The words of a text; none for a null or blank text.
+
+    Nearly all texts have no white space but blanks and line breaks, and splitting at
+    a single character is several times as fast as at a pattern.
+    """
+    text = F.coalesce(text, F.lit(""))
+    rare = [F.contains(text, F.lit(c)) for c in "\t\x0b\f\r"]
+    plain = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
+    return F.array_remove(F.when(rare[0] | rare[1] | rare[2] | rare[3], F.split(text, BETWEEN_WORDS)).otherwise(plain), "")
 
 
 def word_codes(text: Column, trim: str = "") -> Column:
