@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyclean.llm.lookup import rows_without
 from tallyclean.llm.shingles import let, passages_like, runs, with_shingles, word_codes
 from tallyclean.session import stored
 from tallyclean.sources.tables import read_table
@@ -85,4 +86,4 @@ def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without those that repeat an item of the ``benchmark`` table."""
     leaks = benchmark_passages(docs, read_table(spark, tables_dir, "benchmark", ["item_id", "text"]))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return rows_without(docs, stored(leaks.select("doc_id").distinct(), "leaks"))

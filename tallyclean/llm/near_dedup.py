@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyclean.llm.components import connected_components
+from tallyclean.llm.lookup import rows_with, rows_without
 from tallyclean.llm.wordhash import mix, shingles, word_hashes
 from tallyclean.session import stored
 from tallyclean.sources.tables import read_table
@@ -164,7 +165,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = stored(bands.join(shared, "band"), "buckets")
     weight = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     members = stored(members.select("band", "doc_id").join(weight, "doc_id"), "buckets")
-    sets = docs.join(weight.select("doc_id"), "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "doc_id long, items binary")
+    sets = rows_with(docs, stored(weight.select("doc_id"), "wanted")).mapInArrow(_sets(shingle_words), "doc_id long, items binary")
     sets = stored(sets.dropDuplicates(["doc_id"]), "sets")
     share = percent / 100
     least = share - 4 * math.sqrt(share * (1 - share) / (BANDS * ROWS))
@@ -207,5 +208,4 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     Rows that repeat a ``doc_id`` stay or go together.
     """
-    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    return rows_without(docs, stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies"))

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyclean.llm.lookup import marked, marks, rows_with
+
 BETWEEN_WORDS = "[ \\t-\\r]+"
-MARK_WORDS = 1 << 14  # 64-bit words of the bitmap of wanted shingles: a million bits
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,14 +47,6 @@ def runs(codes: Column, size: int) -> Column:
     )
 
 
-def _marks(shingles: DataFrame) -> Column:
-    """One bitmap for all ``shingle`` values, as a constant of a fixed size, whatever their number."""
-    slot = F.pmod("shingle", F.lit(MARK_WORDS * 64))
-    bits = shingles.select(F.shiftright(slot, 6).alias("at"), F.expr("1L << cast(pmod(shingle, 64) as int)").alias("bit"))
-    found = {r.at: r.bits for r in bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).collect()}
-    return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(MARK_WORDS))), ",").cast("array<long>")
-
-
 def passages_like(docs: DataFrame, items: DataFrame, size: int, trim: str = "") -> DataFrame:
     """Windows of ``docs`` that may hold an item: ``doc_id, first, length``.
 
@@ -64,15 +57,10 @@ def passages_like(docs: DataFrame, items: DataFrame, size: int, trim: str = "")
     """
     seeds = items.select(F.size("codes").alias("length"), F.posexplode(runs(F.col("codes"), size)).alias("offset", "shingle"))
     seeds = seeds.distinct()
-    marks = _marks(seeds)
-
-    def marked(run: Column) -> Column:
-        word = F.get(marks, F.shiftright(F.pmod(run, F.lit(MARK_WORDS * 64)), 6).cast("int"))
-        return F.getbit(word, F.pmod(run, F.lit(64)).cast("int")) == 1
-
+    wanted = marks(seeds.select(F.col("shingle").alias("value")))
     found = F.transform(
         runs(word_codes(F.col("text"), trim), size),
-        lambda run, i: F.when(marked(run), F.struct(i.alias("at"), run.alias("shingle"))),
+        lambda run, i: F.when(marked(run, wanted), F.struct(i.alias("at"), run.alias("shingle"))),
     )
     hits = docs.select("doc_id", F.inline(F.filter(found, F.isnotnull)))
     return hits.join(seeds, "shingle").select("doc_id", (F.col("at") - F.col("offset")).alias("first"), "length").distinct()
@@ -80,7 +68,7 @@ def passages_like(docs: DataFrame, items: DataFrame, size: int, trim: str = "")
 
 def with_shingles(windows: DataFrame, docs: DataFrame, size: int, trim: str = "") -> DataFrame:
     """``windows`` with the ``shingles`` of their words, read from the texts of the documents they lie in."""
-    texts = docs.select("doc_id", "text").join(windows.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = rows_with(docs.select("doc_id", "text"), windows.select("doc_id").distinct())
     texts = texts.select("doc_id", word_codes(F.col("text"), trim).alias("codes"))
     start = F.greatest("first", F.lit(0))
     cut = F.slice("codes", start + 1, F.greatest(F.col("first") + F.col("length") - start, F.lit(0)))
