@@ -41,7 +41,8 @@ def luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
-def _valid(kind: str, found: str) -> bool:
+def checked(kind: str, found: str) -> bool:
+    """Whether a match of a pattern passes its check."""
     if kind == "ip":
         return all(len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in found.split("."))
     if kind == "card":
@@ -68,7 +69,7 @@ def base_spans(text: str) -> list[Span]:
     """Matches of the fixed patterns, by kind and start; those that fail their check are dropped."""
     spans = [("email", *found) for found in _emails(text)]
     for kind, pattern in PATTERNS.items():
-        spans += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if _valid(kind, m[0])]
+        spans += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if checked(kind, m[0])]
     return spans
 
 

@@ -110,6 +110,9 @@ class Pieces:
         A forward Viterbi pass gives the best score up to every position.  The A-star
         search runs from the end to the start and takes that score for what is still to
         come.  As it is exact, paths leave the queue in the order of their full scores.
+        Each open path stands for one segmentation at least, so no more need to stay open
+        than are still to be found; else a run of one letter would have the search try all
+        orders of its pieces.
         """
         forward, into = [0.0], [[]]
         for end in range(1, len(unit) + 1):
@@ -122,15 +125,17 @@ class Pieces:
         order, found = count(1), []
         queue = [(-forward[-1], 0, len(unit), 0.0, None)]
         while queue and len(found) < n:
-            total, _, at, behind, path = heapq.heappop(queue)
+            _, _, at, behind, path = queue.pop(0)
             if at == 0:
                 ids = []
                 while path:
                     ids.extend(path[0])
                     path = path[1]
-                found.append((-total, tuple(ids)))
+                found.append((behind, tuple(ids)))
             for start, ids, score in into[at]:
-                heapq.heappush(queue, (-(forward[start] + score + behind), next(order), start, score + behind, (ids, path)))
+                total = -(forward[start] + score + behind)
+                queue.append((total, next(order), start, score + behind, (ids, path)))
+            queue = heapq.nsmallest(n - len(found), queue)
         return found
 
     def encode(self, text: str, n: int) -> tuple[list[int], float, list[dict]]:
