@@ -11,27 +11,23 @@ from tallyclean.functions.numbers import (
 )
 from tallyclean.functions.text import (
     WHITESPACE,
-    csv_fields,
     csv_quote,
-    csv_well_formed,
-    is_blank,
+    split_fields,
     strip_ws,
     topic_slug,
 )
 
 __all__ = [
     "WHITESPACE",
-    "csv_fields",
     "csv_quote",
-    "csv_well_formed",
     "guarded_value",
-    "is_blank",
     "is_plain_digits",
     "lenient_int",
     "ratio",
     "rounded_ratio",
     "salvage_digits_value",
     "signed_int",
+    "split_fields",
     "strip_ws",
     "topic_slug",
 ]

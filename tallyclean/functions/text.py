@@ -35,51 +35,11 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def is_blank(c: Column | str) -> Column:
-    """True when the text is null or holds only white space."""
-    return F.coalesce(F.length(strip_ws(c)) == 0, F.lit(True))
-
-
 def topic_slug(c: Column | str) -> Column:
     """Topic name of a region: spaces become ``_`` and apostrophes go."""
     return F.translate(_col(c), " '", "_")
 
 
-# A quoted field: double quotes around anything, inner quotes doubled.
-QUOTED_FIELD = '"(?:[^"]|"")*"'
-
-
-def csv_well_formed(c: Column | str, sep: str) -> Column:
-    """True when every double quote belongs to a properly quoted field.
-
-    A field is either quoted (``"..."`` with inner quotes doubled) or plain text
-    without quotes.  Records that fail this are split on every separator (see
-    :func:`split_fields`), so a stray quote inside a plain field stays text.
-    """
-    s = re.escape(sep)
-    field = f'(?:{QUOTED_FIELD}|[^{s}"]*)'
-    return F.coalesce(_col(c).rlike(f"^{field}(?:{s}{field})*\\z"), F.lit(False))
-
-
-def csv_fields(c: Column | str, sep: str) -> Column:
-    """Split one delimited record into its fields, honouring double quotes.
-
-    A separator splits only when an even number of quotes follows it, that is,
-    when it is not inside a quoted field.  Quoted fields lose their quotes and
-    doubled quotes become single ones.  The record should pass
-    :func:`csv_well_formed` first.
-    """
-    s = re.escape(sep)
-    parts = F.split(_col(c), f'{s}(?=(?:[^"]*"[^"]*")*[^"]*\\z)', -1)
-    return F.transform(
-        parts,
-        lambda f: F.when(
-            f.rlike('^"[\\s\\S]*"\\z'),
-            F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
-
-
 def csv_quote(c: Column | str, sep: str) -> Column:
     """One field of a delimited record: quoted only when it has to be.
 
@@ -93,11 +53,17 @@ def csv_quote(c: Column | str, sep: str) -> Column:
 
 
 def split_fields(c: Column | str, sep: str) -> Column:
-    """Fields of a delimited record: quote-aware when well formed, else a plain split.
+    """Fields of a delimited record, honouring double quotes.
 
-    Records without any double quote take the plain split, which is compiled
-    code; only quoted records go through the quote-aware path.
+    A field that begins with a quote and whose closing quote ends it may hold
+    separators, and doubled quotes in it stand for one.  Any other quote is plain
+    text and does not affect its neighbours.  Quantifiers are possessive, so a
+    field of any length is matched without backtracking.  Records without a quote
+    take the plain split.
     """
-    col = _col(c)
-    plain = F.split(col, re.escape(sep), -1)
-    return F.when(~col.contains('"'), plain).when(csv_well_formed(col, sep), csv_fields(col, sep)).otherwise(plain)
+    col, s = _col(c), re.escape(sep)
+    field = f'{s}("(?:[^"]++|"")*+"(?={s}|\\z)|[^{s}]*+)'
+    found = F.regexp_extract_all(F.concat(F.lit(sep), col), F.lit(field), F.lit(1))
+    quoted = lambda f: (F.length(f) > 1) & f.startswith('"') & f.endswith('"')
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~col.contains('"'), F.split(col, s, -1)).otherwise(F.transform(found, lambda f: F.when(quoted(f), inner(f)).otherwise(f)))

@@ -64,14 +64,6 @@ def share_columns(decimals: int | None = 4, rounding: str = "half_up") -> list:
     ]
 
 
-def share_report(
-    typed: DataFrame, keys: Sequence[str], decimals: int | None = 4, rounding: str = "half_up"
-) -> DataFrame:
-    """Turnout and vote shares per group over typed rows, ordered by the keys."""
-    totals = group_totals(typed, keys, with_rows=False)
-    return totals.select(*keys, *share_columns(decimals, rounding)).orderBy(*keys)
-
-
 def totals_where(df: DataFrame, keys: Sequence[str], counted: Column, values: dict[str, Column]) -> DataFrame:
     """Per group: ``rows`` where ``counted`` holds, and the sums of ``values`` over those rows.
 

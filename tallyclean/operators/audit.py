@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyclean.operators.joins import materialized_lookup
+from tallyclean.session import stored
 from tallyclean.spec import FIELDS, PROVINCE, REGION
 
 
@@ -19,12 +19,12 @@ def repeated_rows(
     One row per repeat: the ``keep`` columns, its id, ``first_id`` (the
     smallest id with the same cells) and ``copies`` (rows sharing those cells).  Rows are grouped by their
     cells with partial aggregation; only groups with copies are kept, stored
-    and joined back, broadcast when small, so a very common line (such as an
-    empty one) never lands in one task.
+    and joined back.  Spark plans that join by their stored size; where it has to
+    shuffle, adaptive execution splits the rows of a very common line.
     """
     groups = df.groupBy(*cells).agg(F.min(order_by).alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    repeated = materialized_lookup(
-        groups.where(F.col("copies") > 1).select(*[F.col(c).alias(f"_g_{c}") for c in cells], "first_id", "copies")
+    repeated = stored(
+        groups.where(F.col("copies") > 1).select(*[F.col(c).alias(f"_g_{c}") for c in cells], "first_id", "copies"), "repeated"
     )
     cond = None
     for c in cells:

@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyclean.functions.text import strip_ws
-from tallyclean.operators.joins import bounded_broadcast
 from tallyclean.spec import NAMES, PROVINCE, REGION, REGION_RULES, TOWN
 
 _KNOWN = "_known_region"
 
 
-def project(df: DataFrame, cols: list[str | int], labels: list[str] | None = None) -> DataFrame:
-    """Select columns by name or position, in the given order, optionally relabelled."""
-    names = [df.columns[c] if isinstance(c, int) else c for c in cols]
-    labels = labels or names
-    return df.select(*[F.col(n).alias(label) for n, label in zip(names, labels, strict=True)])
-
-
 def trim_names(df: DataFrame, cols: tuple[str, ...] = NAMES) -> DataFrame:
     """Strip leading and trailing Unicode white space from the name columns.
 
@@ -29,7 +21,7 @@ def trim_names(df: DataFrame, cols: tuple[str, ...] = NAMES) -> DataFrame:
 
 
 def _known(regions: DataFrame) -> DataFrame:
-    return bounded_broadcast(regions.select(F.col(REGION).alias(_KNOWN)))
+    return regions.select(F.col(REGION).alias(_KNOWN))
 
 
 def repair_regions(df: DataFrame, regions: DataFrame, fallback: str = REGION_RULES.fallback) -> DataFrame:

@@ -6,12 +6,10 @@ column.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def preview(df: DataFrame, order_by: str, n: int = 20, offset: int = 0) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + n`` in ``order_by`` order, columns unchanged.
 
@@ -21,42 +19,21 @@ def preview(df: DataFrame, order_by: str, n: int = 20, offset: int = 0) -> DataF
     return df.orderBy(order_by).offset(offset).limit(n)
 
 
-# Rows per key range when ranking rows: one range is sorted by one task.
-ROWS_PER_RANGE = 2_000_000
-
+# Ids in a block when ranking rows: a block is sorted by one task.
+BLOCK_IDS = 1_000_000
 
-def with_positions(
-    df: DataFrame, key: str, buckets: int | None = None, rows_per_range: int = ROWS_PER_RANGE
-) -> DataFrame:
-    """Add ``position``: the number of rows whose ``key`` is smaller (keys unique).
 
-    The key range is cut into ``buckets`` ranges of about equal row counts at
-    approximate quantiles of the key (one small job; only the cut points reach
-    the driver).  Rows are assigned to ranges by ``Bucketizer``, a pure
-    function of the key, so every use and every re-run after an executor loss
-    agrees.  A range's start is the number of rows in the ranges before it
-    (one row per range, broadcast); a row's rank inside its range comes from a
-    window over that range alone.  No step puts the whole table in one task.
+def with_positions(df: DataFrame, key: str, block_ids: int = BLOCK_IDS) -> DataFrame:
+    """Add ``position``: the number of rows whose integer ``key`` is smaller (keys unique).
 
-    Without ``buckets`` the number of ranges grows with the table: at least the
-    shuffle partition count, and enough that a range holds about
-    ``rows_per_range`` rows (one count, which Parquet answers from metadata).
+    Keys are cut into fixed blocks.  As they are unique, a block never holds more
+    than ``block_ids`` rows, whatever gaps the keys have.  A block starts after the
+    rows of all earlier ones (one row per block), and a window ranks the rows inside it.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        rows = df.count()
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_range))
-    n = max(buckets, 1)
-    cuts = df.approxQuantile(key, [i / n for i in range(1, n)], 0.001) if n > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    as_double = df.withColumn("_key_double", F.col(key).cast("double"))
-    bucketizer = Bucketizer(splits=splits, inputCol="_key_double", outputCol="_range", handleInvalid="keep")
-    ranged = bucketizer.transform(as_double)
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    running = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0))
-    starts = sizes.select("_range", (running - F.col("_size")).alias("_start"))
-    rank = F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
-    placed = ranged.withColumn("_rank", rank).join(F.broadcast(starts), "_range")
-    return placed.withColumn("position", F.col("_start") + F.col("_rank")).drop(
-        "_key_double", "_range", "_rank", "_start"
-    )
+    blocked = df.withColumn("_block", F.floor(F.col(key) / block_ids))
+    sizes = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_block", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_block").orderBy(key)) - 1
+    placed = blocked.withColumn("_rank", rank).join(starts, "_block")
+    return placed.withColumn("position", F.col("_start") + F.col("_rank")).drop("_block", "_rank", "_start")

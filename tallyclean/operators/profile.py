@@ -222,12 +222,10 @@ def measure_series(df: DataFrame, bucket_size: int = 1000, cols: Sequence[str] =
     """
     typed = df.select(ROW_ID, *[signed_int(c).alias(c) for c in cols])
     placed = with_positions(typed, ROW_ID).withColumn("bucket", F.floor(F.col("position") / bucket_size))
-    pairs = placed.select(
-        "bucket", F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in cols]))
-    ).where(F.col("v").isNotNull())
-    return pairs.groupBy("column", "bucket").agg(
-        F.count(F.lit(1)).alias("cells"), F.min("v").alias("min_value"), F.max("v").alias("max_value")
-    )
+    measures = {"cells": F.count, "min_value": F.min, "max_value": F.max}
+    per_bucket = placed.groupBy("bucket").agg(*[f(c).alias(f"{c}__{m}") for c in cols for m, f in measures.items()])
+    series = _stack(per_bucket, ["bucket"], {c: [F.col(f"{c}__{m}") for m in measures] for c in cols}, tuple(measures))
+    return series.where(F.col("cells") > 0).select("column", "bucket", *measures)
 
 
 def profile_returns(df: DataFrame) -> dict[str, DataFrame]:

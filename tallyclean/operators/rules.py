@@ -177,13 +177,13 @@ def checksum_violations(df: DataFrame) -> DataFrame:
     """Readable rows whose voters differ from the sum of the five ballots.
 
     Returns ``row_id``, ``voters`` and ``ballot_sum``.  Rows with an unreadable
-    voters or ballot cell are not considered.
+    voters or ballot cell are not considered.  A sum beyond 64 bits is null.
     """
     values = {c: signed_int(c) for c in (VOTERS, *BALLOTS)}
     considered = df.where(readable_condition((VOTERS, *BALLOTS)))
     ballots = _sum_exact([values[c] for c in BALLOTS])
     return considered.where(checksum_differs(values)).select(
-        ROW_ID, values[VOTERS].alias(VOTERS), ballots.cast("long").alias("ballot_sum")
+        ROW_ID, values[VOTERS].alias(VOTERS), ballots.try_cast("long").alias("ballot_sum")
     )
 
 

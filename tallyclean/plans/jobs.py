@@ -16,7 +16,7 @@ from tallyclean.plans import flows, reports
 from tallyclean.session import fresh_dir
 from tallyclean.sources import lines as line_readers
 from tallyclean.sources import registry, writers
-from tallyclean.sources.tables import read_table
+from tallyclean.sources.tables import read_table, table_path
 from tallyclean.streaming import messages as msg
 from tallyclean.streaming import consumer
 from tallyclean.streaming.consumer import publish, stream_totals, subscribe
@@ -29,11 +29,11 @@ REGISTRY = "region_registry"
 
 
 def load_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, RETURNS, spread_by=[ROW_ID])
+    return read_table(spark, tables_dir, RETURNS)
 
 
 def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LINES, ["line_id", "file_name", "line"], spread_by=["line_id"])
+    return read_table(spark, tables_dir, LINES, ["line_id", "file_name", "line"])
 
 
 def load_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,9 +85,11 @@ def lenient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report of the strict reading of raw lines."""
+    """Report of the strict reading of raw lines, written as headerless part files and read back."""
     lines = line_readers.read_return_lines(load_lines(spark, tables_dir))
-    return reports.strict_report(lines, load_regions(spark, tables_dir))
+    path = f"{fresh_dir(spark, 'strict-report')}/strict"
+    writers.write_report_parts(reports.strict_report(lines, load_regions(spark, tables_dir)), path)
+    return writers.read_report_parts(spark, path)
 
 
 def explore_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,13 +345,14 @@ def profile_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All profiles of the raw returns in one long table: profile, column, statistic, value.
 
     Every profile keeps its own shape in :func:`tallyclean.operators.profile.profile_returns`;
-    here each of their rows is flattened to text so they fit one table.
+    here each of their rows is flattened to text so they fit one table.  ``key`` names the
+    row as JSON, in which a null is absent and an empty cell is not.
     """
     parts = []
     for name, df in profile.profile_returns(load_returns(spark, tables_dir)).items():
         keys = [c for c in df.columns if c in ("column", "grp", "kind", "value", "bucket")]
         stats = [c for c in df.columns if c not in keys]
-        label = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+        label = F.to_json(F.struct(*keys)) if keys else F.lit("{}")
         melted = df.select(
             F.lit(name).alias("profile"),
             label.alias("key"),
@@ -390,7 +393,7 @@ def publish_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, MESSAGES, spread_by=["topic", "partition", "offset"])
+    return read_table(spark, tables_dir, MESSAGES)
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,8 +407,13 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _message_files(tables_dir: str) -> str:
+    """The message table as a glob: a stream takes a folder or a glob, but the table may be a single file."""
+    return table_path(tables_dir, MESSAGES)[:-1] + "[t]"
+
+
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return subscribe(spark, tables_dir, files=f"{MESSAGES}.parquet")
+    return subscribe(spark, _message_files(tables_dir))
 
 
 def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,7 +423,7 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the message log as a stream and return the report written at the end."""
-    return flows.stream_report(spark, tables_dir, fresh_dir(spark, "stream-report"), files=f"{MESSAGES}.parquet")
+    return flows.stream_report(spark, _message_files(tables_dir), fresh_dir(spark, "stream-report"))
 
 
 def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,9 +444,7 @@ def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_report_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the strict report as headerless part files; return them read back."""
-    path = f"{fresh_dir(spark, 'report-parts')}/strict"
-    writers.write_report_parts(strict_report(spark, tables_dir), path)
-    return writers.read_report_parts(spark, path)
+    return strict_report(spark, tables_dir)
 
 
 # --- audits -----------------------------------------------------------------------------

@@ -23,9 +23,9 @@ from tallyclean.functions.numbers import lenient_int, ratio, salvage_digits_valu
 from tallyclean.functions.text import topic_slug
 from tallyclean.operators.aggregate import ratio_columns, share_columns, share_report_where, totals_where
 from tallyclean.operators.conform import conform_names, with_region_known
-from tallyclean.operators.joins import materialized_lookup
 from tallyclean.operators.recover import attach_province_ratios, cascade
 from tallyclean.operators.rules import STATUS, classify
+from tallyclean.session import stored
 from tallyclean.spec import (
     CLEAN,
     COUNTS,
@@ -130,10 +130,10 @@ def recovery_ratios(classified: DataFrame) -> DataFrame:
     """Province ratios of the clean rows, computed once and stored.
 
     Recovery needs final ratios before any candidate can be rebuilt, so this is
-    its own job; the stored table (one row per province) is then broadcast.
+    its own job; the stored table (one row per province) is small, so Spark broadcasts it.
     """
     totals = clean_totals(classified, [PROVINCE])
-    return materialized_lookup(totals.select(PROVINCE, *ratio_columns()))
+    return stored(totals.select(PROVINCE, *ratio_columns()), "province-ratios")
 
 
 def contributions(classified: DataFrame, ratios: DataFrame, male_voters_base: str = VOTERS) -> DataFrame:

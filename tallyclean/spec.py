@@ -62,21 +62,6 @@ REGION_RULES = RegionRules()
 
 # Header token of the returns files; the strict reader drops every line holding it.
 HEADER_TOKEN = "ELETTORI"
-# Header of a returns file, twelve fields in the order of FIELDS.
-FILE_HEADER = (
-    "DESCREGIONE",
-    "DESCPROVINCIA",
-    "DESCCOMUNE",
-    "ELETTORI",
-    "ELETTORI_M",
-    "VOTANTI",
-    "VOTANTI_M",
-    "NUMVOTISI",
-    "NUMVOTINO",
-    "NUMVOTIBIANCHI",
-    "NUMVOTINONVALIDI",
-    "NUMVOTICONTESTATI",
-)
 # Cell texts that a delimited read takes as missing (besides the empty cell).
 NA_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "nan", "NaN", "None", "#N/A", "<NA>")
 

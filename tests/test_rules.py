@@ -70,10 +70,11 @@ def test_checksum_rules_split_readable_rows(spark):
 
 
 def test_positions_are_ranks(spark):
-    df = spark.createDataFrame([(k * 7 + 3,) for k in range(500)], "row_id long").repartition(5)
-    placed = ordering.with_positions(df, "row_id", buckets=4)
+    ids = [k * 7 + 3 + 10**12 * (k > 300) for k in range(-20, 500)]  # negative ids and a large gap
+    df = spark.createDataFrame([(i,) for i in ids], "row_id long").repartition(5)
+    placed = ordering.with_positions(df, "row_id", block_ids=100)
     got = sorted((r["row_id"], r["position"]) for r in placed.collect())
-    assert got == [(k * 7 + 3, k) for k in range(500)]
+    assert got == [(i, k) for k, i in enumerate(ids)]
 
 
 def test_preview_is_a_positional_slice(spark):
