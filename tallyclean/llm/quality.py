@@ -19,6 +19,7 @@ CONTENT_WORDS = 400
 ROUNDS = 3
 CONFIDENT = 0.97
 BINS = 12
+NAMES = 61  # columns that sources, and languages, are hashed to
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>!^~=_{}[]\\", np.uint8))
 _CAPITALS = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 _DIGITS = (np.arange(256) >= 48) & (np.arange(256) <= 57)
@@ -32,7 +33,7 @@ def _per_text(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _named(batch: pa.RecordBatch, name: str) -> np.ndarray:
     """A small number for each value of a text column, the same in every process."""
     values = batch.column(name).cast(pa.string()).fill_null("").dictionary_encode()
-    codes = np.array([sum(c * 31**i for i, c in enumerate(v.encode()[:64])) % 251 for v in values.dictionary.to_pylist()], np.int64)
+    codes = np.array([sum(c * 31**i for i, c in enumerate(v.encode()[:64])) % NAMES for v in values.dictionary.to_pylist()], np.int64)
     return codes[values.indices.to_numpy()] if len(codes) else np.zeros(len(batch), np.int64)
 
 
@@ -73,8 +74,9 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 2.0) -> np.ndarray:
     beta, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[0] = 1e-6
     for _ in range(12):
-        p = _chances(x @ beta)
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(penalty), x.T @ (y - p) - penalty * beta)
+        p = _chances(x @ beta.astype(x.dtype)).astype(float)
+        curve = (x * (p * (1 - p)).astype(x.dtype)[:, None]).T @ x
+        step = np.linalg.solve(curve + np.diag(penalty), x.T @ (y - p).astype(x.dtype) - penalty * beta)
         beta += step
         if np.abs(step).max() < 1e-3:
             break
@@ -102,10 +104,10 @@ class Views:
 
     def page_rows(self, page: np.ndarray) -> np.ndarray:
         """One column for each source, language and bin of a figure."""
-        columns = [page[:, 0], 251 + page[:, 1]]
+        columns = [page[:, 0], NAMES + page[:, 1]]
         for k, edges in enumerate(self.edges):
-            columns.append(502 + k * (BINS + 1) + np.searchsorted(edges, page[:, k + 2]))
-        x = np.zeros((len(page), 503 + len(self.edges) * (BINS + 1)), np.float32)
+            columns.append(2 * NAMES + k * (BINS + 1) + np.searchsorted(edges, page[:, k + 2]))
+        x = np.zeros((len(page), 2 * NAMES + 1 + len(self.edges) * (BINS + 1)), np.float32)
         x[:, 0] = 1
         x[np.arange(len(page))[:, None], 1 + np.stack(columns, axis=1).astype(np.int64)] = 1
         return x
@@ -117,15 +119,14 @@ class Views:
         return _chances(a), _chances(b), _chances(np.stack([np.ones_like(a), a, b], axis=1) @ self.vote)
 
 
-def _telling_words(buckets: np.ndarray, first: np.ndarray, good: np.ndarray) -> np.ndarray:
+def _telling_words(words: np.ndarray, first: np.ndarray, good: np.ndarray, taught: np.ndarray) -> np.ndarray:
     """The word buckets that mark bad documents most, by chi-squared.
 
     Words that mark good ones are left out: a short text has few of them and would seem bad.
     """
-    pairs = np.unique(np.repeat(np.arange(len(good)), np.diff(first)).astype(np.int64) << WORD_BITS | buckets)
-    word, doc = pairs & (1 << WORD_BITS) - 1, pairs >> WORD_BITS
-    seen = np.bincount(word, minlength=1 << WORD_BITS).astype(float)
-    bad = np.bincount(word, weights=1.0 - good[doc], minlength=1 << WORD_BITS)
+    seen = np.bincount(words[np.repeat(taught, np.diff(first))], minlength=1 << WORD_BITS).astype(float)
+    bad = np.bincount(words[np.repeat(taught & (good == 0), np.diff(first))], minlength=1 << WORD_BITS)
+    good = good[taught]
     share = 1 - good.mean()
     strength = np.where((seen >= 5) & (bad > seen * share), (bad - seen * share) ** 2 / np.maximum(seen * share * (1 - share), 1e-9), 0)
     best = np.argsort(-strength, kind="stable")[:CONTENT_WORDS]
@@ -135,27 +136,36 @@ def _telling_words(buckets: np.ndarray, first: np.ndarray, good: np.ndarray) ->
     return column_of
 
 
+def _summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct word buckets and page figures of each text, which is all that learning needs."""
+    for batch in batches:
+        buckets, first, page = _features(batch)
+        words = [np.unique(buckets[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+        columns = [pa.array(words, pa.list_(pa.int32())), pa.array(list(page), pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays([*columns, batch.column("good"), batch.column("aside")], ["words", "page", "good", "aside"])
+
+
 def learn(sample: pa.Table) -> Views | None:
-    """Co-train both views on a sample with a column ``good`` (null: no label); None unless both labels occur.
+    """Co-train both views on summarised documents; None unless both labels occur.
 
-    In each round either classifier labels the unlabelled documents that it is sure
-    of for the other one.  A third of the labelled documents is set aside to calibrate
-    both and to weigh their votes.
+    ``good`` is 1, 0 or null for no label.  In each round either classifier labels the
+    unlabelled documents that it is sure of for the other one.  Labelled documents marked
+    ``aside`` calibrate both and weigh their votes.
     """
-    sample = sample.combine_chunks().to_batches()
-    if not sample:
+    if not len(sample):
         return None
-    buckets, first, page = _features(sample[0])
-    good = sample[0].column("good").cast(pa.float64()).to_numpy(zero_copy_only=False)
+    lists = sample.column("words").combine_chunks()
+    buckets, first = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+    first = first - first[0]
+    page = sample.column("page").combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
+    good = sample.column("good").cast(pa.float64()).to_numpy()
     known = ~np.isnan(good)
-    aside = known & (np.arange(len(good)) % 3 == 0)
+    aside = known & sample.column("aside").to_numpy()
     taught = known & ~aside
     if min(len(np.unique(good[taught])), len(np.unique(good[aside]))) < 2:
         return None
-    in_taught = np.repeat(taught, np.diff(first))
-    starts = np.concatenate(([0], np.cumsum(np.diff(first)[taught])))
     figures = np.quantile(page[taught, 2:], np.linspace(0, 1, BINS + 2)[1:-1], axis=0).T
-    views = Views(_telling_words(buckets[in_taught], starts, good[taught]), figures)
+    views = Views(_telling_words(buckets, first, good, taught), figures)
     rows = [views.content_rows(buckets, first), views.page_rows(page)]
     labels = [np.where(taught, good, np.nan) for _ in rows]
     for left in range(ROUNDS, -1, -1):
@@ -191,7 +201,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Views | None:
     other = ids.join(labels, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int")).orderBy(order, "doc_id").limit(SAMPLE)
     chosen = F.broadcast(known.union(other))  # at most 2 * SAMPLE rows of two numbers
     sample = docs.select("doc_id", "text", "source", "lang").join(chosen, "doc_id").dropDuplicates(["doc_id"])
-    return learn(sample.toArrow())
+    sample = sample.withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(3)) == 0)
+    return learn(sample.mapInArrow(_summarised, "words array<int>, page array<double>, good int, aside boolean").toArrow())
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
