@@ -7,8 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyclean.functions.text import split_fields, strip_ws
+from tallyclean.operators.conform import trim_names
+from tallyclean.operators.rules import STATUS, classify
 from tallyclean.session import stored
-from tallyclean.spec import FIELDS, PROVINCE, REGION
+from tallyclean.sources.lines import FILE_NAME, LINE, LINE_ID, returns_cells
+from tallyclean.spec import CLEAN, FIELDS, HEADER_TOKEN, PROVINCE, REGION
+
+LINE_KINDS = ("header", "blank", "short", "long", "rejected", "clean")
 
 
 def repeated_rows(
@@ -46,3 +52,32 @@ def province_region_conflicts(conformed: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(REGION)).alias("regions"), F.sum("n").alias("rows")
     )
     return per_province.where(F.size("regions") > 1)
+
+
+def file_audit(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """Per returns file: its lines, and how many are of each kind.
+
+    A line is of the first kind that applies: ``header`` (the first of its file, or one
+    that holds the header token), ``blank`` (white space and separators only), ``short``
+    or ``long`` (too few or too many fields), ``rejected`` by a row rule, or ``clean``.
+
+    The first line is moved to the headers after counting, so the lines are read once
+    and only counts are shuffled.
+    """
+    text = F.regexp_replace(F.col(LINE), "\r\\z", "")
+    split = lines.select(FILE_NAME, LINE_ID, LINE, F.inline(F.array(F.struct(split_fields(text, sep).alias("_f")))))
+    cells = trim_names(split.select(FILE_NAME, LINE_ID, LINE, F.size("_f").alias("_n"), *returns_cells("_f")))
+    kind = (
+        F.when(F.contains(LINE, F.lit(HEADER_TOKEN)), "header")
+        .when(strip_ws(F.replace(LINE, F.lit(sep), F.lit(""))) == "", "blank")
+        .when(F.col("_n") < len(FIELDS), "short")
+        .when(F.col("_n") > len(FIELDS), "long")
+        .when(F.col(STATUS) != CLEAN, "rejected")
+        .otherwise("clean")
+    )
+    kinds = classify(cells).select(FILE_NAME, LINE_ID, kind.alias("kind"))
+    counts = [F.count_if(F.col("kind") == k).alias(k) for k in LINE_KINDS]
+    files = kinds.groupBy(FILE_NAME).agg(F.count("*").alias("lines"), F.min_by("kind", LINE_ID).alias("first"), *counts)
+    moved = {k: F.col(k) - (F.col("first") == k).cast("long") for k in LINE_KINDS}
+    moved["header"] = moved["header"] + 1
+    return files.select(FILE_NAME, "lines", *[moved[k].alias(f"{k}_lines") for k in LINE_KINDS])

@@ -104,7 +104,6 @@ def conform_names(raw: DataFrame, regions: DataFrame | None, fallback: str = REG
 
 __all__ = [
     "conform_names",
-    "project",
     "drop_blank_towns",
     "keep_known_regions",
     "lookup_town",

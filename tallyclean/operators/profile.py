@@ -2,8 +2,8 @@
 
 Each profile is computed in a single pass: all columns are aggregated side by
 side into one row (or one row per group), and only that small result is
-turned into one row per column with ``stack``.  The fact table is never
-exploded nine-fold before a shuffle.
+turned into one row per column with ``stack``.  Only exact quartiles and the
+text profile count single values, with partial sums before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tallyclean.functions.numbers import guarded_value, signed_int
 from tallyclean.functions.text import strip_ws
 from tallyclean.operators.ordering import with_positions
+from tallyclean.operators.quantiles import exact_quantiles
+from tallyclean.session import stored
 from tallyclean.spec import COUNTS, GUARDED, NAMES, ROW_ID, TOWN, PROVINCE, VOTES_CONTESTED
 
 
@@ -41,43 +43,38 @@ def _numeric_stats(cols: Sequence[str]) -> tuple[list[Column], dict[str, list[Co
             F.sum(v.cast("decimal(38,0)")).alias(f"{c}__sum"),
             F.stddev_samp(v).alias(f"{c}__std"),
             F.min(v).alias(f"{c}__min"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
             F.max(v).alias(f"{c}__max"),
         ]
         n = F.col(f"{c}__n")
-        per[c] = [
-            n,
-            F.try_divide(F.col(f"{c}__sum").cast("double"), n.cast("double")),
-            F.col(f"{c}__std"),
-            F.col(f"{c}__min"),
-            F.get(F.col(f"{c}__q"), 0),
-            F.get(F.col(f"{c}__q"), 1),
-            F.get(F.col(f"{c}__q"), 2),
-            F.col(f"{c}__max"),
-        ]
+        mean = F.try_divide(F.col(f"{c}__sum").cast("double"), n.cast("double"))
+        per[c] = [n, mean, F.col(f"{c}__std"), F.col(f"{c}__min"), F.col(f"{c}__max")]
     return aggs, per
 
 
-_NUMERIC_NAMES = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
+def _describe(df: DataFrame, keys: list[str], cols: Sequence[str]) -> DataFrame:
+    aggs, per = _numeric_stats(cols)
+    stats = _stack(df.groupBy(*keys).agg(*aggs), keys, per, ("count", "mean", "std", "min", "max"))
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), signed_int(c).alias("value")) for c in cols]))
+    counts = df.select(*keys, cells).where(F.col("value").isNotNull()).groupBy(*keys, "column", "value").agg(F.count("*").alias("n"))
+    quartiles = exact_quantiles(stored(counts, "value-counts"), [*keys, "column"], (0.25, 0.5, 0.75))
+    each = [F.get("quantiles", F.lit(i)).alias(name) for i, name in enumerate(("q25", "q50", "q75"))]
+    return stats.join(quartiles, [*keys, "column"], "left").select(*keys, "column", "count", "mean", "std", "min", *each, "max")
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] = COUNTS) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each count column.
 
     Only cells that are integers count.  Quartiles interpolate linearly between
-    the two nearest ranks.  The mean sums in exact decimals before dividing.
-    Exact quartiles keep one entry per distinct value; see
-    :func:`approx_quartiles` for inputs with very many distinct values.
+    the two nearest ranks; they are found from stored counts per value (see
+    :func:`tallyclean.operators.quantiles.exact_quantiles`).  The mean sums in exact
+    decimals before dividing.
     """
-    aggs, per = _numeric_stats(cols)
-    return _stack(df.agg(*aggs), [], per, _NUMERIC_NAMES)
+    return _describe(df, [], cols)
 
 
 def describe_where(df: DataFrame, group: Column, name: str = "grp", cols: Sequence[str] = COUNTS) -> DataFrame:
     """:func:`describe_numeric` per value of ``group`` (rows where it is null are left out)."""
-    aggs, per = _numeric_stats(cols)
-    grouped = df.select(group.alias(name), *cols).where(F.col(name).isNotNull()).groupBy(name).agg(*aggs)
-    return _stack(grouped, [name], per, _NUMERIC_NAMES)
+    return _describe(df.select(group.alias(name), *cols).where(F.col(name).isNotNull()), [name], cols)
 
 
 def describe_contested(df: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyclean.operators import aggregate, audit, conform, ordering, profile, recover, routing, rules
+from tallyclean.operators import aggregate, audit, complete, conform, ordering, profile, recover, routing, rules, towns
 from tallyclean.plans import flows, reports
-from tallyclean.session import fresh_dir
+from tallyclean.session import fresh_dir, stored
 from tallyclean.sources import lines as line_readers
 from tallyclean.sources import registry, writers
 from tallyclean.sources.tables import read_table, table_path
@@ -480,3 +480,60 @@ def province_recovered_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the message log as a stream; per topic, good messages and drops by reason."""
     return consumer.stream_status_counts(spark, _message_stream(spark, tables_dir), fresh_dir(spark, "stream-status"))
+
+
+def turnout_by_arrival_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the message log as a stream; turnout per topic as the returns arrive, by hour."""
+    return consumer.turnout_by_hour(spark, _message_stream(spark, tables_dir), fresh_dir(spark, "arrival-hours"))
+
+
+def recount_partitions(spark: SparkSession, tables_dir: str, assignments: list[tuple[str, int]] | None = None) -> DataFrame:
+    """Recount chosen ``(topic, partition)`` pairs of the message log, by default all that the returns map to."""
+    if assignments is None:
+        assigned = partition_map(spark, tables_dir)
+    else:
+        assigned = spark.createDataFrame(assignments, "topic string, partition int")
+    assigned = stored(assigned.select("topic", "partition"), "assigned")
+    return consumer.recount_partitions(spark, _message_stream(spark, tables_dir), assigned, fresh_dir(spark, "recount"))
+
+
+def file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each returns file by what can be done with them."""
+    return audit.file_audit(load_lines(spark, tables_dir))
+
+
+def coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the official town list has reported, by province.
+
+    The listed towns without a return and the unlisted ones are written by name beside each other.
+    """
+    records = read_table(spark, tables_dir, REGISTRY, ["result"]).select(F.inline("result.records"))
+    classified = rules.classify(conform.trim_names(load_returns(spark, tables_dir)))
+    found = stored(towns.town_status(classified, records), "towns")
+    path = fresh_dir(spark, "coverage")
+    found.where("listed and not reported").select(PROVINCE, TOWN).write.parquet(f"{path}/silent")
+    found.where("not listed").select(PROVINCE, TOWN).write.parquet(f"{path}/unlisted")
+    return towns.coverage(found)
+
+
+def town_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Towns whose turnout or yes share stands out in their province."""
+    return towns.town_deviation(_classified(spark, tables_dir), reports.typed_values())
+
+
+def complete_ballots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns rejected for missing ballot counts, completed from the checksum and their province's trend."""
+    classified = _classified(spark, tables_dir)
+    sums = stored(reports.clean_totals(classified, [PROVINCE]), "province-sums")
+    return complete.complete_ballots(classified, sums)
+
+
+def curated_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable return as one typed table, written and read back; ``origin`` tells how it was obtained."""
+    origins = {
+        "clean": reports.clean_rows(_classified(spark, tables_dir)),
+        "recovered": recover_rows(spark, tables_dir),
+        "completed": complete_ballots(spark, tables_dir),
+    }
+    parts = [df.withColumn("origin", F.lit(name)) for name, df in origins.items()]
+    return stored(parts[0].unionByName(parts[1]).unionByName(parts[2]), "curated-returns")
