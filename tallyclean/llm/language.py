@@ -23,9 +23,10 @@ def dictionaries(docs: DataFrame) -> dict[str, bytes]:
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLES))
     chosen = known.groupBy("lang", slot.alias("slot")).agg(F.min("doc_id").alias("doc_id")).select("lang", "doc_id")
     share = DICTIONARY_BYTES // SAMPLES
-    rows = known.join(chosen, ["lang", "doc_id"]).dropDuplicates(["lang", "doc_id"])
+    # At most SAMPLES rows a language are chosen, so their list is sent to the texts and not the texts to it.
+    rows = known.select("lang", "doc_id", F.substring("text", 1, share).alias("text")).join(F.broadcast(chosen), ["lang", "doc_id"])
     texts: dict[str, bytes] = {}
-    for row in rows.select("lang", "doc_id", F.substring("text", 1, share).alias("text")).orderBy("lang", "doc_id").collect():
+    for row in rows.dropDuplicates(["lang", "doc_id"]).orderBy("lang", "doc_id").collect():
         texts[row.lang] = texts.get(row.lang, b"") + row.text.encode() + b"\n"
     return texts
 
