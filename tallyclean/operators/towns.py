@@ -51,6 +51,14 @@ def _score(value: str) -> Column:
     return F.when(spread, F.try_divide(apart, F.stddev_samp(value).over(province)))
 
 
+def town_shares(classified: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Each town with its voters and yes votes, turnout and yes share over the clean rows that name it."""
+    counted = (F.col(STATUS) == CLEAN) & (F.length(TOWN) > 0)
+    sums = totals_where(classified, [REGION, PROVINCE, TOWN], counted, {c: values[c] for c in (ELECTORS, VOTERS, VOTES_YES)})
+    shares = (ratio(VOTERS, ELECTORS).alias("turnout"), ratio(VOTES_YES, VOTERS).alias("yes_share"))
+    return sums.select(REGION, PROVINCE, TOWN, VOTERS, VOTES_YES, *shares)
+
+
 def town_deviation(classified: DataFrame, values: dict[str, Column]) -> DataFrame:
     """How far each town's turnout and yes share lie from those of the other towns of its province.
 
@@ -58,11 +66,6 @@ def town_deviation(classified: DataFrame, values: dict[str, Column]) -> DataFram
     whatever its size.  A town without electors has no turnout and takes no part in
     that mean.  The returns are summed by town first, so the windows hold towns, not rows.
     """
-    counted = (F.col(STATUS) == CLEAN) & (F.length(TOWN) > 0)
-    sums = totals_where(classified, [REGION, PROVINCE, TOWN], counted, {c: values[c] for c in (ELECTORS, VOTERS, VOTES_YES)})
-    towns = sums.select(
-        REGION, PROVINCE, TOWN, VOTERS, ratio(VOTERS, ELECTORS).alias("turnout"), ratio(VOTES_YES, VOTERS).alias("yes_share")
-    )
-    scored = towns.withColumns({"turnout_score": _score("turnout"), "yes_score": _score("yes_share")})
+    scored = town_shares(classified, values).withColumns({"turnout_score": _score("turnout"), "yes_score": _score("yes_share")})
     figures = ("turnout", "yes_share", "turnout_score", "yes_score")
     return scored.select(REGION, PROVINCE, TOWN, VOTERS, *[F.round(c, 4).alias(c) for c in figures])

@@ -3,15 +3,21 @@
 ``tables_dir`` holds the stored tables as ``<name>.parquet``:
 ``town_returns`` (raw returns, one row per counted line), ``return_lines``
 (the same returns as raw text lines), ``vote_messages`` (the message log) and
-``region_registry`` (the official region list as fetched pages).
+``region_registry`` (the official region list as fetched pages), and, for the
+checks of deliveries, ``resent_lines`` (returns files sent again) and
+``message_receipts`` (what a consumer confirmed of the log).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyclean.operators import aggregate, audit, complete, conform, ordering, profile, recover, routing, rules, towns
+from tallyclean.operators import aggregate, audit, complete, conform, deliveries, log_checks, matching, ordering, profile
+from tallyclean.operators import recover, routing, rules, town_models, towns
 from tallyclean.plans import flows, reports
 from tallyclean.session import fresh_dir, stored
 from tallyclean.sources import lines as line_readers
@@ -26,6 +32,8 @@ RETURNS = "town_returns"
 LINES = "return_lines"
 MESSAGES = "vote_messages"
 REGISTRY = "region_registry"
+RESENT = "resent_lines"
+RECEIPTS = "message_receipts"
 
 
 def load_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -537,3 +545,110 @@ def curated_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     parts = [df.withColumn("origin", F.lit(name)) for name, df in origins.items()]
     return stored(parts[0].unionByName(parts[1]).unionByName(parts[2]), "curated-returns")
+
+
+# --- deliveries -------------------------------------------------------------------------
+
+
+def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of all deliveries of the returns files."""
+    return deliveries.all_deliveries(load_lines(spark, tables_dir), read_table(spark, tables_dir, RESENT))
+
+
+def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of the official town list."""
+    return read_table(spark, tables_dir, REGISTRY, ["result"]).select(F.inline("result.records"))
+
+
+def town_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed town meant by each town name that the official list lacks, over all returns and files sent again."""
+    resent = deliveries.read_deliveries(read_table(spark, tables_dir, RESENT))
+    named = load_returns(spark, tables_dir).select(PROVINCE, TOWN).union(resent.select(PROVINCE, TOWN))
+    return matching.town_name_matches(named, load_records(spark, tables_dir))
+
+
+def file_differences(spark: SparkSession, tables_dir: str, old: int = 1, new: int | None = None) -> DataFrame:
+    """What changed in each returns file that was sent again, by default from its first to its last delivery."""
+    resent = read_table(spark, tables_dir, RESENT, ["file_name"])
+    return deliveries.file_differences(load_deliveries(spark, tables_dir), resent, old, new)
+
+
+def corrected_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Region totals after corrections, with the change against the first count.
+
+    Written as one CSV file to ``path`` (by default in a fresh folder under the checkpoint root), replacing an earlier one.
+    """
+    lines = load_deliveries(spark, tables_dir)
+    returns = deliveries.read_deliveries(lines).withColumnRenamed("line_id", ROW_ID)
+    classified = reports.classified_returns(returns, load_regions(spark, tables_dir))
+    report = stored(deliveries.corrected_report(classified, deliveries.latest_deliveries(lines)), "corrected-report")
+    writers.write_one_csv(report, path or f"{fresh_dir(spark, 'corrected')}/returns-corrected.csv")
+    return report
+
+
+def stored_profile(spark: SparkSession, tables_dir: str, summaries: str | None = None) -> DataFrame:
+    """Take in all deliveries one after another, and return the profile by province as it then stands.
+
+    Summaries are added to those at ``summaries`` (by default a fresh folder under the checkpoint root).
+    """
+    summaries = summaries or fresh_dir(spark, "profile-summaries")
+    deliveries.add_to_profile(load_lines(spark, tables_dir).withColumn("delivery", F.lit(1)), summaries)
+    resent = read_table(spark, tables_dir, RESENT)
+    for (number,) in sorted(resent.select("delivery").distinct().collect()):
+        deliveries.add_to_profile(resent.where(F.col("delivery") == number), summaries)
+    return deliveries.stored_profile(spark, summaries)
+
+
+# --- results of towns -------------------------------------------------------------------
+
+
+def rollup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean report for the country and every region, province and town."""
+    return reports.rollup_report(load_returns(spark, tables_dir), load_regions(spark, tables_dir))
+
+
+def last_digit_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the last digits of each province's vote counts are spread evenly."""
+    return town_models.last_digit_test(_classified(spark, tables_dir), reports.typed_values())
+
+
+def share_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 95 % interval for each region's yes share, from how much its towns differ."""
+    return town_models.share_intervals(stored(towns.town_shares(_classified(spark, tables_dir), reports.typed_values()), "town-shares"))
+
+
+def turnout_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Towns against their region's robust line of yes share on turnout."""
+    return town_models.turnout_fit(towns.town_shares(_classified(spark, tables_dir), reports.typed_values()))
+
+
+# --- what the consumer received ---------------------------------------------------------
+
+
+def _matched_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_checks.matched_receipts(load_messages(spark, tables_dir), read_table(spark, tables_dir, RECEIPTS))
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str, replay: str | None = None) -> DataFrame:
+    """Whether the consumer received every message once and in time.
+
+    The missed messages are written to ``replay`` (by default a fresh folder under the checkpoint root), replacing earlier ones.
+    """
+    missed = log_checks.missed_messages(load_messages(spark, tables_dir), read_table(spark, tables_dir, RECEIPTS))
+    missed.write.mode("overwrite").parquet(replay or fresh_dir(spark, "replay"))
+    return log_checks.delivery_audit(_matched_receipts(spark, tables_dir))
+
+
+def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranges of offsets that the consumer never received."""
+    return log_checks.offset_gaps(_matched_receipts(spark, tables_dir))
+
+
+def standing_at_deadlines(spark: SparkSession, tables_dir: str, deadlines: Sequence[datetime] | None = None) -> DataFrame:
+    """The last message of each topic partition before each deadline, by default every full hour."""
+    return log_checks.standing_at_deadlines(load_messages(spark, tables_dir), deadlines)
+
+
+def reporting_sessions(spark: SparkSession, tables_dir: str, silence: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Consume the message log as a stream; bursts of messages of each topic partition, separated by silence."""
+    return consumer.reporting_sessions(spark, _message_stream(spark, tables_dir), fresh_dir(spark, "sessions"), silence)

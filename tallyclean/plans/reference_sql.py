@@ -87,7 +87,7 @@ classified AS (
 CLASSIFIED_CTE = _classified_cte(True)
 
 
-def _report_select(keys: str, source: str, rounded: bool = True) -> str:
+def _report_select(keys: str, source: str, rounded: bool = True, grouping: str = "") -> str:
     r = _r4 if rounded else _ratio
     return f"""SELECT {keys},
   CAST(sum(em) AS BIGINT) AS electors_m,
@@ -99,7 +99,7 @@ def _report_select(keys: str, source: str, rounded: bool = True) -> str:
   {r('sum(b)', 'sum(v)')} AS blank_share,
   {r('sum(i)', 'sum(v)')} AS invalid_share,
   {r('sum(c)', 'sum(v)')} AS contested_share
-FROM {source} GROUP BY {keys}"""
+FROM {source} GROUP BY {grouping or keys}"""
 
 
 CLASSIFY_ROWS_SQL = f"""WITH {CLASSIFIED_CTE}
@@ -539,6 +539,71 @@ rows AS (
 {_report_select('region, province', 'rows')}"""
 
 # Query name -> reference SQL.
+_LEVEL = "CASE GROUPING_ID(region, province, town) WHEN 0 THEN 'town' WHEN 1 THEN 'province' WHEN 3 THEN 'region' ELSE 'country' END"
+ROLLUP_REPORT_SQL = f"""WITH {CLASSIFIED_CTE}, clean AS (SELECT * FROM classified WHERE status = 'clean')
+{_report_select(_LEVEL + ' AS level, region, province, town', 'clean', grouping='ROLLUP (region, province, town)')}
+HAVING count(*) > 0"""
+
+FILE_DIFFERENCES_SQL = """WITH lines AS (
+  SELECT file_name, 1 AS delivery, line FROM return_lines
+  UNION ALL SELECT file_name, delivery, line FROM resent_lines
+),
+latest AS (SELECT file_name, max(delivery) AS latest FROM resent_lines GROUP BY file_name),
+plain AS (
+  SELECT file_name, delivery, latest, regexp_replace(regexp_replace(line, '^\ufeff', ''), '\r$', '') AS line
+  FROM lines JOIN latest USING (file_name)
+)
+SELECT file_name, line, count(*) FILTER (delivery = 1) AS old_copies, count(*) FILTER (delivery = latest) AS new_copies
+FROM plain GROUP BY file_name, line HAVING old_copies <> new_copies"""
+
+_RECEIVED_CTE = """first_receipts AS (
+  SELECT topic, partition, "offset", min(received_at) AS got, count(*) AS n FROM message_receipts GROUP BY ALL
+),
+log AS (SELECT m.topic, m.partition, m."offset", m.timestamp, r.got, r.n FROM vote_messages m LEFT JOIN first_receipts r
+  ON m.topic = r.topic AND m.partition = r.partition AND m."offset" = r."offset")"""
+
+DELIVERY_AUDIT_SQL = f"""WITH {_RECEIVED_CTE},
+counted AS (
+  SELECT topic, partition, count(*) AS messages, count(got) AS received, count(*) - count(got) AS missed,
+    CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS repeated, 0 AS unknown,
+    median(epoch_us(got) - epoch_us(timestamp)) / 1e6 AS median_delay, max(epoch_us(got) - epoch_us(timestamp)) / 1e6 AS max_delay
+  FROM log GROUP BY topic, partition
+),
+strangers AS (
+  SELECT topic, partition, count(*) AS unknown FROM message_receipts r
+  WHERE NOT EXISTS (SELECT 1 FROM vote_messages m WHERE m.topic = r.topic AND m.partition = r.partition AND m."offset" = r."offset")
+  GROUP BY topic, partition
+)
+SELECT topic, partition, coalesce(messages, 0), coalesce(received, 0), coalesce(missed, 0), coalesce(repeated, 0),
+  coalesce(s.unknown, 0), median_delay, max_delay
+FROM counted c FULL JOIN strangers s USING (topic, partition)"""
+
+OFFSET_GAPS_SQL = f"""WITH {_RECEIVED_CTE},
+numbered AS (
+  SELECT *, count(got) OVER (PARTITION BY topic, partition ORDER BY "offset") AS received FROM log
+)
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages
+FROM numbered WHERE got IS NULL GROUP BY topic, partition, received"""
+
+STANDING_AT_DEADLINES_SQL = """WITH ends AS (SELECT date_trunc('hour', min(timestamp)) AS a, date_trunc('hour', max(timestamp)) AS b FROM vote_messages),
+deadlines AS (SELECT unnest(generate_series(a + INTERVAL 1 HOUR, b + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS deadline FROM ends)
+SELECT p.topic, p.partition, d.deadline,
+  arg_max(m."offset", (m.timestamp, m."offset")) AS "offset", max(m.timestamp) AS sent_at
+FROM (SELECT DISTINCT topic, partition FROM vote_messages) p CROSS JOIN deadlines d
+LEFT JOIN vote_messages m ON m.topic = p.topic AND m.partition = p.partition AND m.timestamp < d.deadline
+GROUP BY p.topic, p.partition, d.deadline"""
+
+REPORTING_SESSIONS_SQL = """WITH marked AS (
+  SELECT topic, partition, timestamp,
+    coalesce(timestamp - lag(timestamp) OVER w >= INTERVAL 5 MINUTE, FALSE) AS new
+  FROM vote_messages WINDOW w AS (PARTITION BY topic, partition ORDER BY timestamp)
+),
+numbered AS (
+  SELECT *, sum(new::INT) OVER (PARTITION BY topic, partition ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT topic, partition, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS messages
+FROM numbered GROUP BY topic, partition, session"""
+
 REFERENCE_SQL = {
     "classify_rows": CLASSIFY_ROWS_SQL,
     "clean_report": CLEAN_REPORT_SQL,
@@ -604,4 +669,10 @@ REFERENCE_SQL = {
     "province_region_conflicts": PROVINCE_REGION_CONFLICTS_SQL,
     "early_messages": EARLY_MESSAGES_SQL,
     "province_recovered_report": PROVINCE_RECOVERED_REPORT_SQL,
+    "rollup_report": ROLLUP_REPORT_SQL,
+    "file_differences": FILE_DIFFERENCES_SQL,
+    "delivery_audit": DELIVERY_AUDIT_SQL,
+    "offset_gaps": OFFSET_GAPS_SQL,
+    "standing_at_deadlines": STANDING_AT_DEADLINES_SQL,
+    "reporting_sessions": REPORTING_SESSIONS_SQL,
 }

@@ -90,6 +90,22 @@ def province_share_report(raw: DataFrame, regions: DataFrame, fallback: str = RE
     return share_report_where(classified, [REGION, PROVINCE], F.col(STATUS) == CLEAN, typed_values())
 
 
+def rollup_report(raw: DataFrame, regions: DataFrame, fallback: str = REGION_RULES.fallback) -> DataFrame:
+    """The clean report for the country and each region, province and town; ``level`` tells which.
+
+    Returns are summed by town first, so the four levels are formed from a few rows.  The level comes
+    from the grouping itself: a town with an empty name is not taken for a subtotal.
+    """
+    keys = (REGION, PROVINCE, TOWN)
+    wide = {c: v.cast("decimal(38,0)") for c, v in typed_values().items()}
+    towns = totals_where(classified_returns(raw, regions, fallback), keys, F.col(STATUS) == CLEAN, wide)
+    sums = towns.rollup(*keys).agg(F.grouping_id().alias("unused"), *[F.sum(c).alias(c) for c in COUNTS])
+    names = {0: "town", 1: "province", 3: "region", 7: "country"}
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.col("unused").cast("int"))
+    sums = sums.select(level.alias("level"), *keys, *[F.col(c).try_cast("long").alias(c) for c in COUNTS])
+    return sums.select("level", *keys, *share_columns())
+
+
 def lenient_values() -> tuple[Column, dict[str, Column]]:
     """Whether all nine counts are integers (white space around them allowed), and their values."""
     values = {c: lenient_int(c) for c in COUNTS}

@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("town_returns", "return_lines", "region_registry", "vote_messages")
+TABLES = ("town_returns", "return_lines", "region_registry", "vote_messages", "resent_lines", "message_receipts")
 
 
 def data_dir(name: str) -> str:
