@@ -20,7 +20,6 @@ from tallyclean.spec import (
     COUNTS,
     ELECTORS,
     ELECTORS_M,
-    PROVINCE,
     VOTERS,
     VOTERS_M,
     VOTES_BLANK,
@@ -36,12 +35,6 @@ def count_sums(cols: Sequence[str] = COUNTS) -> list:
     return [F.try_sum(c).alias(c) for c in cols]
 
 
-def group_totals(typed: DataFrame, keys: Sequence[str], with_rows: bool = True) -> DataFrame:
-    """Sums of the nine counts per group, with the number of rows summed."""
-    aggs = ([F.count(F.lit(1)).alias("rows")] if with_rows else []) + count_sums()
-    return typed.groupBy(*keys).agg(*aggs)
-
-
 def share_columns(decimals: int | None = 4, rounding: str = "half_up") -> list:
     """The report columns over a row of region sums.
 
@@ -106,12 +99,6 @@ def ratio_columns() -> list[Column]:
     ]
 
 
-def group_ratios(typed: DataFrame, keys: Sequence[str] = (PROVINCE,)) -> DataFrame:
-    """Unrounded turnout, male-voter and male-elector ratios per group."""
-    totals = typed.groupBy(*keys).agg(*count_sums((ELECTORS, ELECTORS_M, VOTERS, VOTERS_M)))
-    return totals.select(*keys, *ratio_columns())
-
-
 def status_counts(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per group and status."""
     return classified.groupBy(*keys, STATUS).agg(F.count(F.lit(1)).alias("rows"))

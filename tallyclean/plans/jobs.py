@@ -496,13 +496,13 @@ def turnout_by_arrival_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recount_partitions(spark: SparkSession, tables_dir: str, assignments: list[tuple[str, int]] | None = None) -> DataFrame:
-    """Recount chosen ``(topic, partition)`` pairs of the message log, by default all that the returns map to."""
+    """Recount chosen ``(topic, partition)`` pairs of the message log, by default all that the returns map to.
+
+    That default has one pair for each province of a region.
+    """
     if assignments is None:
-        assigned = partition_map(spark, tables_dir)
-    else:
-        assigned = spark.createDataFrame(assignments, "topic string, partition int")
-    assigned = stored(assigned.select("topic", "partition"), "assigned")
-    return consumer.recount_partitions(spark, _message_stream(spark, tables_dir), assigned, fresh_dir(spark, "recount"))
+        assignments = [tuple(r) for r in partition_map(spark, tables_dir).select("topic", "partition").collect()]
+    return consumer.recount_partitions(spark, _message_stream(spark, tables_dir), assignments, fresh_dir(spark, "recount"))
 
 
 def file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,17 +510,17 @@ def file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.file_audit(load_lines(spark, tables_dir))
 
 
-def coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def coverage_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """How much of the official town list has reported, by province.
 
-    The listed towns without a return and the unlisted ones are written by name beside each other.
+    The listed towns without a return are written to ``silent`` and the unlisted ones to ``unlisted`` under
+    ``path`` (by default a fresh folder under the checkpoint root), replacing earlier ones.
     """
-    records = read_table(spark, tables_dir, REGISTRY, ["result"]).select(F.inline("result.records"))
     classified = rules.classify(conform.trim_names(load_returns(spark, tables_dir)))
-    found = stored(towns.town_status(classified, records), "towns")
-    path = fresh_dir(spark, "coverage")
-    found.where("listed and not reported").select(PROVINCE, TOWN).write.parquet(f"{path}/silent")
-    found.where("not listed").select(PROVINCE, TOWN).write.parquet(f"{path}/unlisted")
+    found = stored(towns.town_status(classified, load_records(spark, tables_dir)), "towns")
+    path = path or fresh_dir(spark, "coverage")
+    found.where("listed and not reported").select(PROVINCE, TOWN).write.mode("overwrite").parquet(f"{path}/silent")
+    found.where("not listed").select(PROVINCE, TOWN).write.mode("overwrite").parquet(f"{path}/unlisted")
     return towns.coverage(found)
 
 
@@ -529,22 +529,33 @@ def town_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return towns.town_deviation(_classified(spark, tables_dir), reports.typed_values())
 
 
+def _province_sums(classified: DataFrame) -> DataFrame:
+    return stored(reports.clean_totals(classified, [PROVINCE]), "province-sums")
+
+
 def complete_ballots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returns rejected for missing ballot counts, completed from the checksum and their province's trend."""
     classified = _classified(spark, tables_dir)
-    sums = stored(reports.clean_totals(classified, [PROVINCE]), "province-sums")
-    return complete.complete_ballots(classified, sums)
+    return complete.complete_ballots(classified, _province_sums(classified))
 
 
-def curated_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every usable return as one typed table, written and read back; ``origin`` tells how it was obtained."""
+def curated_returns(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Every usable return as one typed table; ``origin`` tells how it was obtained.
+
+    Written to ``path`` (by default a fresh folder under the checkpoint root), replacing an earlier table, and read back.
+    Provinces are summed once, for the ratios of recovery and for the trend of missing ballots.
+    """
+    classified = _classified(spark, tables_dir)
+    sums = _province_sums(classified)
     origins = {
-        "clean": reports.clean_rows(_classified(spark, tables_dir)),
-        "recovered": recover_rows(spark, tables_dir),
-        "completed": complete_ballots(spark, tables_dir),
+        "clean": reports.clean_rows(classified),
+        "recovered": recover.recover_rows(classified, sums.select(PROVINCE, *aggregate.ratio_columns())),
+        "completed": complete.complete_ballots(classified, sums),
     }
     parts = [df.withColumn("origin", F.lit(name)) for name, df in origins.items()]
-    return stored(parts[0].unionByName(parts[1]).unionByName(parts[2]), "curated-returns")
+    path = path or fresh_dir(spark, "curated-returns")
+    parts[0].unionByName(parts[1]).unionByName(parts[2]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- deliveries -------------------------------------------------------------------------

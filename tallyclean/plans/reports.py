@@ -240,26 +240,6 @@ def recovered_from_summary(summary: DataFrame, decimals: int | None = 4) -> Data
     return _report_from(summary.where(has_rows), "all", decimals).orderBy(REGION)
 
 
-def recovered_report(
-    raw: DataFrame,
-    regions: DataFrame,
-    decimals: int | None = 4,
-    male_voters_base: str = VOTERS,
-    min_loss: float = MIN_LOSS,
-    fallback: str = REGION_RULES.fallback,
-) -> DataFrame:
-    """Report over clean plus recovered rows; no rows when the gate stays closed.
-
-    The gate is a scalar subquery over the per-region table, which Spark
-    computes once and reuses.
-    """
-    classified = classified_returns(raw, regions, fallback)
-    rows = _region_rows(contributions(classified, recovery_ratios(classified), male_voters_base))
-    gate = gate_from(rows, min_loss).select("gate_open").scalar()
-    has_rows = (F.col("clean_rows") + F.col("recovered_rows")) > 0
-    return _report_from(rows.where(has_rows & gate), "all", decimals).orderBy(REGION)
-
-
 def recovery_gate(
     raw: DataFrame, regions: DataFrame, min_loss: float = MIN_LOSS, fallback: str = REGION_RULES.fallback
 ) -> DataFrame:

@@ -75,14 +75,14 @@ def test_clean_report(raw, regions):
 
 def test_recovered_rows(raw, regions):
     classified = reports.classified_returns(raw, regions, golden.FALLBACK)
-    ratios = recover.province_ratios(reports.clean_rows(classified))
+    ratios = reports.recovery_ratios(classified)
     got = {r["row_id"]: tuple(r[c] for c in COUNTS[:4]) for r in recover.recover_rows(classified, ratios).collect()}
     assert got == RECOVERED
 
 
 def test_recovered_rows_literal_male_voter_base(raw, regions):
     classified = reports.classified_returns(raw, regions, golden.FALLBACK)
-    ratios = recover.province_ratios(reports.clean_rows(classified))
+    ratios = reports.recovery_ratios(classified)
     rows = recover.recover_rows(classified, ratios, male_voters_base=ELECTORS).collect()
     got = {r["row_id"]: r["voters_m"] for r in rows}
     assert got[11] == 302
@@ -94,12 +94,13 @@ def test_recovered_report_and_gate(raw, regions):
     assert gate["loss_ratio"] == pytest.approx(round(12 / 18, 4))
     assert gate["recovered_rows"] == 7
     assert gate["gate_open"] is True
-    assert _rows(reports.recovered_report(raw, regions, fallback=golden.FALLBACK)) == X2
+    summary = reports.recovery_summary(raw, regions, fallback=golden.FALLBACK)
+    assert _rows(reports.recovered_from_summary(summary)) == X2
 
 
-def test_gate_closed_gives_no_rows(raw, regions):
-    report = reports.recovered_report(raw, regions, fallback=golden.FALLBACK, min_loss=0.9)
-    assert report.count() == 0
+def test_gate_stays_closed_below_the_least_loss(raw, regions):
+    gate = reports.recovery_gate(raw, regions, min_loss=0.9, fallback=golden.FALLBACK).first()
+    assert gate["recovered_rows"] == 7 and gate["gate_open"] is False
 
 
 def test_strict_report(spark, regions):
@@ -138,7 +139,7 @@ def test_partition_map(raw, regions):
 
 def test_province_ratios(raw, regions):
     classified = reports.classified_returns(raw, regions, golden.FALLBACK)
-    got = {r[0]: tuple(r[1:]) for r in recover.province_ratios(reports.clean_rows(classified)).collect()}
+    got = {r[0]: tuple(r[1:]) for r in reports.recovery_ratios(classified).collect()}
     assert got["TERNI"] == pytest.approx((2000 / 3000, 990 / 2000, 1460 / 3000))
     assert got["ENNA"] == pytest.approx((2400 / 4400, 1210 / 2400, 2090 / 4400))
     assert got["AOSTA"] == pytest.approx((0.8, 0.5, 0.5))

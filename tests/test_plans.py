@@ -50,7 +50,7 @@ def test_report_ignores_partitioning(spark):
 def test_recovery_only_touches_candidates(spark):
     raw, regions = golden.returns(spark), golden.regions(spark)
     classified = reports.classified_returns(raw, regions, golden.FALLBACK)
-    ratios = recover.province_ratios(reports.clean_rows(classified))
+    ratios = reports.recovery_ratios(classified)
     recovered = {r[0] for r in recover.recover_rows(classified, ratios).select("row_id").collect()}
     clean = {r[0] for r in classified.where("status = 'clean'").select("row_id").collect()}
     candidates = {r[0] for r in recover.recovery_candidates(classified).select("row_id").collect()}

@@ -80,6 +80,8 @@ def test_positions_are_ranks(spark):
 def test_preview_is_a_positional_slice(spark):
     raw = golden.returns(spark)
     assert [r["row_id"] for r in ordering.preview(raw, "row_id", 3, 10).collect()] == [11, 12, 13]
+    far = ordering.preview(raw, "row_id", 3, 10, block_ids=4)
+    assert [r["row_id"] for r in far.collect()] == [11, 12, 13] and far.columns == raw.columns
 
 
 def test_describe_numeric_quartiles_interpolate(spark):

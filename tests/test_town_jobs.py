@@ -16,7 +16,7 @@ from tallyclean.operators.complete import complete_ballots
 from tallyclean.operators.quantiles import exact_quantiles
 from tallyclean.plans import jobs
 from tallyclean.spec import BALLOTS, COUNTS, FIELDS
-from tallyclean.streaming.consumer import subscribe, turnout_by_hour
+from tallyclean.streaming.consumer import assign_option, is_assigned, subscribe, turnout_by_hour
 from tests.conftest import assert_same_rows, data_dir
 
 SETS = ("odd", "sf0.001")
@@ -124,13 +124,25 @@ def test_coverage(spark, returns):
     assert_same_rows(jobs.coverage_report(spark, tables).collect(), expected)
 
 
-def test_curated_returns(spark, returns):
+def test_coverage_lists_towns(spark, returns, scratch):
+    tables, _ = returns
+    for _ in range(2):  # the second run replaces the lists of the first
+        report = jobs.coverage_report(spark, tables, f"{scratch}/coverage").collect()
+    silent, unlisted = (spark.read.parquet(f"{scratch}/coverage/{name}").groupBy("province").count().collect() for name in ("silent", "unlisted"))
+    assert {r.province: r["count"] for r in silent} == {r.province: n for r in report if (n := r.listed_towns - r.reported_towns)}
+    assert {r.province: r["count"] for r in unlisted} == {r.province: r.unlisted_towns for r in report if r.unlisted_towns}
+
+
+def test_curated_returns(spark, returns, scratch):
     tables, rows = returns
-    found = jobs.curated_returns(spark, tables)
-    origins = {r.origin: r["count"] for r in found.groupBy("origin").count().collect()}
-    assert origins["clean"] == sum(r["status"] == "clean" for r in rows)
-    assert set(origins) == {"clean", "recovered", "completed"}
-    assert found.select("row_id").distinct().count() == sum(origins.values())
+    for _ in range(2):  # the second run replaces the table of the first
+        found = jobs.curated_returns(spark, tables, f"{scratch}/curated")
+    table = spark.read.parquet(f"{scratch}/curated")
+    clean = table.where("origin = 'clean'").groupBy("region").agg(F.count("*").alias("rows"), *[F.sum(c).alias(c) for c in COUNTS])
+    assert_same_rows(clean.collect(), jobs.region_totals(spark, tables).collect())
+    for origin, job in (("recovered", jobs.recover_rows), ("completed", jobs.complete_ballots)):
+        assert_same_rows(table.where(F.col("origin") == origin).drop("origin").collect(), job(spark, tables).collect())
+    assert found.select("row_id").distinct().count() == table.count() > sum(r["status"] == "clean" for r in rows)
 
 
 def test_file_audit_kinds(spark):
@@ -159,6 +171,10 @@ def test_hourly_turnout_over_several_batches(spark, scratch):
     assert sum(r.messages for r in found) == good.count()
     assert_same_rows(found, again)
     assert_same_rows(found, jobs.turnout_by_arrival_hour(spark, tables).collect())
+    hours = Counter(
+        (r.topic, r.timestamp.replace(minute=0, second=0, microsecond=0)) for r in jobs.msg.decode_messages(jobs.load_messages(spark, tables), ("timestamp",)).collect()
+    )
+    assert {(r.topic, r.hour): r.messages for r in found} == hours
     last = {r.topic: r.turnout_so_far for r in sorted(found, key=lambda r: r.hour)}
     sums = good.groupBy("topic").agg(F.round(F.sum("voters") / F.sum("electors"), 4).alias("turnout")).collect()
     assert last == {r.topic: r.turnout for r in sums}
@@ -176,6 +192,26 @@ def test_recounted_partitions(spark):
     assert counts == {tuple(some): (here(messages).count(), good.count(), women), ("NO SUCH TOPIC", 0): (0, 0, 0)}
 
 
+def test_recount_of_all_partitions(spark):
+    tables = data_dir("sf0.001")
+    found = jobs.recount_partitions(spark, tables)
+    routes = jobs.partition_map(spark, tables).select("topic", "partition").distinct()
+    assert_same_rows(found.select("topic", "partition").collect(), routes.collect())
+    inside = jobs.decode_messages(spark, tables).join(routes, ["topic", "partition"], "left_semi")
+    sums = lambda df: [df.agg(F.sum(c)).first()[0] for c in COUNTS]
+    assert sums(found) == sums(inside)
+    totals = {r.topic: r.messages for r in jobs.running_totals(spark, tables).collect()}
+    counted = found.groupBy("topic").agg(F.sum("good_messages").alias("n")).collect()
+    assert all(r.n <= totals.get(r.topic, 0) for r in counted)
+
+
+def test_assigned_partitions_are_chosen_at_the_scan(spark, capsys):
+    log = jobs.load_messages(spark, data_dir("sf0.001")).where(is_assigned([("LAGORIA", 1), ("LAGORIA", 0), ("NEVARIA", 2)]))
+    log.explain()
+    assert "PushedFilters: [Or(And(EqualTo(topic,LAGORIA)" in capsys.readouterr().out
+    assert assign_option([("b", 1), ("a", 2), ("b", 0)]) == {"assign": '{"a": [2], "b": [0, 1]}'}
+
+
 def test_exact_quantiles_of_sparse_and_repeated_values(spark):
     values = [-(2**62), -5, -5, 0, 1, 2**21, 2**21 + 1, 2**42, 2**42, 2**62]
     table = spark.createDataFrame([(g, v) for g, n in (("a", 10), ("b", 3), ("c", 1)) for v in values[:n]], "g string, value long")
