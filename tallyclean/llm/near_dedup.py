@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyclean.llm.components import connected_components
 from tallyclean.llm.lookup import rows_with, rows_without
-from tallyclean.llm.wordhash import mix, shingles, word_hashes
+from tallyclean.llm.wordhash import by_bytes, mix, shingles, word_hashes
 from tallyclean.session import stored
 from tallyclean.sources.tables import read_table
 
 BANDS, ROWS = 32, 5  # a pair at similarity 0.8 shares no band with probability (1 - 0.8**5)**32 = 3e-6
-HUB_ROUNDS = 3
 _RANDOM = np.random.default_rng(77)
 _FACTORS = _RANDOM.integers(1, 2**31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _TERMS = _RANDOM.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32)
@@ -36,7 +35,7 @@ def _signature(items: np.ndarray) -> np.ndarray:
 
 def _signed(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches):
             words, at = word_hashes(batch.column("text"), lower=True)
             counts, sums, xors = [], [], []
             low = np.empty((len(batch), BANDS * ROWS), np.uint32)
@@ -66,7 +65,7 @@ def _signed(size: int):
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches):
             words, at = word_hashes(batch.column("text"), lower=True)
             sets = [shingles(words[at[i] : at[i + 1]], size).tobytes() for i in range(len(batch))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "items"])
@@ -127,10 +126,66 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return _pairs(members.join(hubs, "band").where("component != hub_component"), "doc_id", "hub")
 
 
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """Every two documents that share a bucket but no component."""
-    other = members.select("band", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    return _pairs(members.join(other, "band").where("doc_id < other and component != other_component"), "doc_id", "other")
+def _hubs_of_split(members: DataFrame) -> DataFrame:
+    """Every document of a bucket that the hubs left split, with the weightiest document of that bucket."""
+    hubs = members.groupBy("band").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("id"))).alias("hub"))
+    hubs = hubs.select("band", (-F.col("hub.id")).alias("hub"))
+    return members.join(hubs, "band").where("doc_id != hub").select("doc_id", "component", "hub").distinct()
+
+
+def _differences(percent: int):
+    """The shingles in which a document differs from its hub, as far as they can show a similar document.
+
+    Let d be the number of shingles that only one of two sets has.  Sets x and y are similar if
+    d(x, y) is at most q times their sizes together, q = (100 - percent) / (100 + percent).  If y is not similar
+    to the hub, then d(y, hub) is more than q times their sizes, so x and y have more than
+    (d(x, hub) + q (size of hub - size of x)) / 2 of these differences in common.  The first of them in a fixed
+    order thus stands early in the list of x.  In any case all but q' = (100 - percent) / percent of
+    the size of a set are in common, which bounds its place in both lists.  Shingles that the hub
+    lacks come first, since they are seldom shared by chance.
+    """
+    less, more = 100 - percent, 100 + percent
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                part = batch.slice(i, 256)
+                tokens, early, rows, facts = [], [], [], []
+                for x, hub in zip(part.column("items"), part.column("hub_items"), strict=True):
+                    x, hub = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(hub.as_py(), np.uint64)
+                    apart = np.concatenate((np.setdiff1d(x, hub, True), np.setdiff1d(hub, x, True)))
+                    d, room = len(apart), less * len(x) // percent + 1
+                    far = more * d > less * (len(x) + len(hub))
+                    head = min(room, d - (more * d + less * (len(hub) - len(x))) // (2 * more))
+                    apart = apart[: room if far else head]
+                    facts.append((len(x), d, far))
+                    tokens.append(apart)
+                    early.append(np.arange(len(apart)) < head)
+                    rows.append(len(apart))
+                places = pa.array(np.concatenate([np.arange(n) for n in rows]))
+                rows = pa.array(np.repeat(np.arange(len(part)), rows))
+                columns = [part.column(c).take(rows) for c in ("hub", "doc_id", "component")]
+                columns += [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(early)), places]
+                yield pa.RecordBatch.from_arrays([*columns, *[pa.array(f).take(rows) for f in zip(*facts, strict=True)]], DIFFERENCE)
+
+    return run
+
+
+DIFFERENCE = ["hub", "doc_id", "component", "token", "early", "place", "n", "apart", "far"]
+
+
+def _pairs_by_difference(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Documents of a split bucket that may be similar though one of them is not similar to the hub."""
+    pairs = _hubs_of_split(members).join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("hub"), F.col("items").alias("hub_items")), "hub")
+    kinds = "hub long, doc_id long, component long, token long, early boolean, place long, n long, apart long, far boolean"
+    found = stored(pairs.mapInArrow(_differences(percent), kinds), "differences")
+    own = ("doc_id", "component", "place", "n", "apart")
+    far = found.where("far").select("hub", "token", *[F.col(c).alias(f"other_{c}") for c in own])
+    # From the first difference in common on, both lists must be long enough to hold all of them.
+    room = F.least(F.col("apart") - F.col("place"), F.col("other_apart") - F.col("other_place"))
+    needed = (F.col("apart") + F.col("other_apart")) * (100 + percent) - (F.col("n") + F.col("other_n")) * (100 - percent)
+    split = F.col("component") != F.col("other_component")
+    return _pairs(found.where("early").join(far, ["hub", "token"]).where(split & (2 * (100 + percent) * room >= needed)), "doc_id", "other_doc_id")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -143,10 +198,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Documents with equal sets form a class of which one stands for all, so exact
     copies never meet each other.  Classes that share a band of their MinHash
     signatures are first compared with the hub of their bucket, the document with
-    the most neighbours, which for edited copies is the original.  What the hubs
-    leave unconnected is then compared pair by pair, so no link between components
-    is lost, and a large bucket of copies costs no more than its number of rows.  Signatures sort out the pairs whose estimate
-    lies more than four standard deviations below the threshold; full sets decide.
+    the most neighbours, which for edited copies is the original.  Where the hubs
+    leave a bucket split, documents meet only if they share a shingle in which both differ
+    from the hub, as similar ones must (see :func:`_differences`).  So no link between components is lost,
+    and a large bucket of copies costs no more than its number of rows.  Signatures sort out the pairs whose
+    estimate lies more than four standard deviations below the threshold; full sets decide.
 
     Fewer words than ``shingle_words`` make one shingle of the whole text.  A null
     or blank text has no shingles and is linked with nothing, and neither is a
@@ -175,7 +231,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         return stored(_with_both(likely, sets, "items").mapInArrow(_similar_sets(percent), "a long, b long"), "links")
 
     links, tried, found = None, None, None
-    for pairs_of in [_hub_pairs] * HUB_ROUNDS + [_all_pairs]:
+    by_difference = lambda members: _pairs_by_difference(members, sets, percent)
+    for pairs_of in (_hub_pairs, by_difference):
         named = members.withColumn("component", F.col("doc_id"))
         if found is not None:
             named = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")

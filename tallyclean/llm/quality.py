@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyclean.llm.wordhash import text_bytes, word_hashes
+from tallyclean.llm.wordhash import by_bytes, text_bytes, word_hashes
 from tallyclean.sources.tables import read_table
 
 SAMPLE = 12_000  # labelled documents to learn from at most, and as many without a label
@@ -138,7 +138,7 @@ def _telling_words(words: np.ndarray, first: np.ndarray, good: np.ndarray, taugh
 
 def _summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct word buckets and page figures of each text, which is all that learning needs."""
-    for batch in batches:
+    for batch in by_bytes(batches):
         buckets, first, page = _features(batch)
         words = [np.unique(buckets[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
         columns = [pa.array(words, pa.list_(pa.int32())), pa.array(list(page), pa.list_(pa.float64()))]
@@ -218,7 +218,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return docs.select("doc_id", *empty, F.lit(True).alias("kept"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches):
             scores = views.score(batch)
             columns = [batch.column("doc_id"), *[pa.array(s.astype(float)) for s in scores], pa.array(scores[2] >= 0.5)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content_score", "page_score", "score", "kept"])
@@ -240,7 +240,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
         return docs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches):
             yield batch.filter(pa.array(views.score(batch)[2] >= 0.5))
 
     return docs.mapInArrow(run, docs.schema)

@@ -83,7 +83,43 @@ def pack(sizes: list[int], capacity: int) -> tuple[list[int], int]:
 
 
 def level(sizes: list[int], n: int) -> list[int]:
-    """A shard for each size, with ``n`` shards of the smallest capacity into which the sizes can be packed."""
+    """A shard for each size, with ``n`` shards of the smallest capacity into which the sizes can be packed.
+
+    A size above what the shards have to hold on average gets one to itself, and the rest is
+    levelled over the others.
+    """
+    order, rest, alone = sorted(range(len(sizes)), key=lambda k: -sizes[k]), sum(sizes), 0
+    while alone < min(n - 1, len(sizes)) and sizes[order[alone]] * (n - alone) > rest:
+        rest -= sizes[order[alone]]
+        alone += 1
+    shards = [0] * len(sizes)
+    for shard, k in enumerate(order[:alone]):
+        shards[k] = shard
+    for k, shard in zip(order[alone:], _levelled([sizes[k] for k in order[alone:]], n - alone), strict=True):
+        shards[k] = alone + shard
+    return shards
+
+
+def _evened(sizes: list[int], shards: list[int], n: int) -> list[int]:
+    """Move sizes from the fullest shard to the emptiest while that brings the two closer."""
+    members: list[list[int]] = [[] for _ in range(n)]
+    for k, shard in enumerate(shards):
+        members[shard].append(k)
+    loads = [sum(sizes[k] for k in found) for found in members]
+    while True:
+        full, empty = loads.index(max(loads)), loads.index(min(loads))
+        gap = loads[full] - loads[empty]
+        k = min(members[full], key=lambda k: abs(2 * sizes[k] - gap), default=None)
+        if k is None or sizes[k] >= gap:
+            return shards
+        members[full].remove(k)
+        members[empty].append(k)
+        loads[full] -= sizes[k]
+        loads[empty] += sizes[k]
+        shards[k] = empty
+
+
+def _levelled(sizes: list[int], n: int) -> list[int]:
     low = max([-(-sum(sizes) // n), *sizes], default=0)
     high = 2 * low
     best = pack(sizes, high)[0]
@@ -95,7 +131,7 @@ def level(sizes: list[int], n: int) -> list[int]:
         else:
             low = middle
     shards, used = pack(sizes, low)
-    return shards if used <= n else best
+    return _evened(sizes, shards if used <= n else best, n)
 
 
 def sharded(docs: DataFrame, n: int = 16) -> DataFrame:
@@ -103,7 +139,7 @@ def sharded(docs: DataFrame, n: int = 16) -> DataFrame:
 
     A document's size is the UTF-8 length of its text plus one.  Equal texts (null ones
     count as equal) form a group, which is never divided; one that is larger than a
-    shard should be gets most of a shard to itself.  ``slot`` numbers the documents of a
+    shard should be gets a shard to itself, and the other shards stay even.  ``slot`` numbers the documents of a
     shard from 0 without gaps.  Every row of ``docs`` is placed, repeated ones too.
 
     The large groups, of which there can be only a few thousand for a given number of

@@ -7,6 +7,8 @@ of its bytes; running sums give every word's hash at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -61,6 +63,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
+def by_bytes(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes of text, or of a single longer text.
+
+    Arrays with an entry for each byte or word then need little memory, however many texts arrive at once.
+    """
+    for batch in batches:
+        ends = text_bytes(batch.column("text"))[1][1:]
+        first = 0
+        while first < len(batch):
+            start = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, start + limit, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and the index of each text's first word (one more for the end).
 

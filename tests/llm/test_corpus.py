@@ -119,6 +119,10 @@ def test_shards(spark):
     placed, used = shards.pack(sizes, 5000)
     loads = [sum(s for s, p in zip(sizes, placed, strict=True) if p == k) for k in range(used)]
     assert max(loads) <= 5000 and used == -(-sum(sizes) // 5000)
+    sizes = [sum(sizes) // 2, sum(sizes) // 5, *sizes]  # half and a fifth as much as all others, so above the average of 16 shards
+    placed = shards.level(sizes, 16)
+    loads = sorted(sum(s for s, p in zip(sizes, placed, strict=True) if p == k) for k in range(16))
+    assert loads[-2:] == sorted(sizes[:2]) and loads[13] - loads[0] <= max(sizes[2:])
     texts = [_text(i % 90, 5 + i % 70) if i % 9 else "same" for i in range(400)] + ["", None, None]
     rows = shards.sharded(_docs(spark, texts), 16).collect()
     assert sorted(r.doc_id for r in rows) == list(range(403))
