@@ -76,13 +76,20 @@ def test_repeated_lines_equal_all_pairs(spark):
             found.append(" ".join(words))
         texts.append("\n".join(found))
     sets = [((d, k), set(line.split())) for d, t in enumerate(texts) for k, line in enumerate(t.split("\n"))]
-    sets = [(at, s) for at, s in sets if len(s) >= 5]
     alike = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
     want = {at for i, (at, s) in enumerate(sets) if any(alike(s, other) for _, other in sets[:i])}
     known = dict(sets)
     got = lines.repeated_lines(_docs(spark, texts)).collect()
     assert len(got) == len(want) and {(r.doc_id, r.line) for r in got} == want
-    assert all(alike(known[r.doc_id, r.line], known[r.first_doc_id, r.first_line]) for r in got)
+    assert all(alike(known[r.doc_id, r.line], known[r.first_doc_id, r.first_line]) and r.words == len(known[r.doc_id, r.line]) for r in got)
+
+
+def test_repeated_lines_are_dropped_in_runs(spark):
+    menu = "home\nabout us\nour news\ncontact"
+    texts = [f"{menu}\n{_text(1)}\nSummary\n{_text(2)}", f"{menu}\n{_text(3)}\nSummary\n{_text(4)}", _text(1), f"{_text(5)}\n{_text(2)}\n\n{menu}", None]
+    got = {r.doc_id: (r.text, r.n_chars) for r in lines.drop_repeats(spark, _docs(spark, texts), "").collect()}
+    left = {0: texts[0], 1: f"{_text(3)}\nSummary\n{_text(4)}", 3: f"{_text(5)}\n", 4: None}
+    assert got == {k: (t, None if t is None else len(t)) for k, t in left.items()}
 
 
 def test_leaks_and_licences(spark):
