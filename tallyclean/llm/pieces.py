@@ -22,7 +22,7 @@ CACHED_UNITS = 300_000
 _UNITS = re.compile("\n| *[^ \n]+| +")
 
 KINDS = (
-    "doc_id long, ids array<int>, score double, "
+    "doc_id long, ids array<int>, unchanged boolean, score double, "
     "others array<struct<score: double, changes: array<struct<at: int, length: int, ids: array<int>>>>>"
 )
 
@@ -170,7 +170,7 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids."""
-        return b"".join([self.spelt[i] for i in ids])[1:].decode("utf-8", "replace")
+        return b"".join(map(self.spelt.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 _loaded: dict[str, Pieces] = {}
@@ -191,9 +191,10 @@ def default_model() -> str:
 
 
 def encode(docs: DataFrame, model_file: str, n_best: int = 3) -> DataFrame:
-    """Piece ids of whole texts: ``doc_id, ids, score, others``, one row for each row of ``docs``.
+    """Piece ids of whole texts: ``doc_id, ids, unchanged, score, others``, one row for each row of ``docs``.
 
-    ``ids`` is the best segmentation and ``score`` its log probability.  ``others``
+    ``ids`` is the best segmentation and ``score`` its log probability.  The ids are decoded
+    again, and ``unchanged`` tells whether that gives back the text.  ``others``
     lists the next best ones, each by its score and the pieces that it replaces:
     ``length`` ids from index ``at`` by ``ids``.  Ties are broken the same way each time.
     A null or empty text has no ids.  The model is read on the driver and broadcast.
@@ -204,7 +205,9 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 3) -> DataFrame:
         pieces = _pieces(shared)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                rows = [pieces.encode(t.as_py() or "", n_best) for t in part.column("text")]
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                rows = [pieces.encode(t, n_best) for t in texts]
+                same = [pieces.decode(r[0]) == t for r, t in zip(rows, texts, strict=True)]
                 ends = np.cumsum([0, *[len(r[0]) for r in rows]]).astype(np.int32)
                 flat = np.fromiter(chain.from_iterable([r[0] for r in rows]), np.int32, ends[-1])
                 change = pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
@@ -212,10 +215,11 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 3) -> DataFrame:
                 columns = [
                     part.column("doc_id"),
                     pa.ListArray.from_arrays(ends, flat),
+                    pa.array(same, pa.bool_()),
                     pa.array([r[1] for r in rows], pa.float64()),
                     pa.array([r[2] for r in rows], pa.list_(other)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "score", "others"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "unchanged", "score", "others"])
 
     return docs.select("doc_id", "text").mapInArrow(run, KINDS)
 

@@ -208,7 +208,9 @@ def test_odd_rows(spark, odd_docs):
         assert language.predict(docs, language.dictionaries(docs)).count() == n
         assert personal.personal_data(docs, personal.train(docs)).count() == n
         encoded = pieces.encode(docs, pieces.default_model())
-        assert pieces.decode(encoded, pieces.default_model()).count() == n
+        assert encoded.where("unchanged").count() == n
+        texts = pieces.decode(encoded, pieces.default_model())
+        assert sorted(r.text for r in texts.collect()) == sorted(r.text or "" for r in docs.collect())
         assert licenses.license_notices(docs, licenses.notice_templates(spark)).count() == 0
         assert decontaminate.benchmark_passages(docs, items).count() == (2 if n else 0)
         assert {(r.doc_id, r.line) for r in lines.repeated_lines(docs).collect()} == ({(6, 0)} if n else set())
