@@ -30,8 +30,14 @@ def words(text: Column) -> Column:
 
 
 def word_codes(text: Column, trim: str = "") -> Column:
-    """A 64-bit hash of each lower-case word, without the characters of ``trim`` at its ends."""
-    return F.transform(words(F.lower(text)), lambda w: F.xxhash64(F.btrim(w, F.lit(trim)) if trim else w))
+    """A 64-bit hash of each lower-case word, without the characters of ``trim`` at its ends.
+
+    Words of such characters only are left out.
+    """
+    found = words(F.lower(text))
+    if trim:
+        found = F.array_remove(F.transform(found, lambda w: F.btrim(w, F.lit(trim))), "")
+    return F.transform(found, lambda w: F.xxhash64(w))
 
 
 def runs(codes: Column, size: int) -> Column:
