@@ -98,7 +98,7 @@ def test_leaks_and_licences(spark):
     near[0], near[-1] = "other", "end"
     texts = [_text(1), f"{_text(2)} {_text(100, 30)}\n{_text(3)}", " ".join(near), "too short", " ".join(_text(101, 50).split()[:25])]
     got = decontaminate.benchmark_passages(_docs(spark, texts), items).orderBy("doc_id").collect()
-    assert [(r.doc_id, r.item_id, r.first_word) for r in got] == [(1, 0, 60), (2, 1, 0)]
+    assert [(r.doc_id, r.item_id, r.first_word) for r in got] == [(1, 0, 60), (2, 1, 0), (3, 2, 0)]
     assert got[0].similarity == 1 and 0.8 <= got[1].similarity < 1
     notes = [f"{_text(1)}\nReleased under the MIT license", "(All rights reserved)", _text(2), None, "under the license of rights"]
     found = licenses.license_notices(_docs(spark, notes), licenses.notice_templates(spark)).orderBy("doc_id").collect()
