@@ -219,8 +219,8 @@ def personal_data(docs: DataFrame, field: SegmentField) -> DataFrame:
     ``n_email, n_ip, n_card, n_phone`` and ``base_sha256`` (of ``kind:start:end``, joined by
     commas) tell what the fixed patterns find.  ``spans`` lists that and what the field adds:
     entities that overlap none of the pattern's, such as numbers in an unusual form.  Spans are
-    ordered by kind, then start; places are code points and the end is exclusive.  A null text
-    counts as empty.
+    ordered by kind, then start; places are code points and the end is exclusive.  ``n_found``
+    counts them all.  A null text counts as empty.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,13 +235,13 @@ def personal_data(docs: DataFrame, field: SegmentField) -> DataFrame:
                     more += [s for s in field.find(text, tokens) if not any(a < s[2] and s[1] < b for a, b in taken)]
                 spans = sorted(base + more, key=lambda s: (KINDS.index(s[0]), *s[1:]))
                 counts = [sum(s[0] == kind for s in base) for kind in KINDS]
-                rows.append((*counts, hashlib.sha256(_written(base).encode()).hexdigest(), _written(spans)))
-            kinds = [pa.int64()] * 4 + [pa.string()] * 2
+                rows.append((*counts, hashlib.sha256(_written(base).encode()).hexdigest(), _written(spans), len(spans)))
+            kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.int64()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
-    names = ["doc_id", *[f"n_{kind}" for kind in KINDS], "base_sha256", "spans"]
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, {', '.join(f'n_{k} long' for k in KINDS)}, base_sha256 string, spans string")
+    names = ["doc_id", *[f"n_{kind}" for kind in KINDS], "base_sha256", "spans", "n_found"]
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, {', '.join(f'n_{k} long' for k in KINDS)}, base_sha256 string, spans string, n_found long")
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -172,6 +172,15 @@ def test_personal_data_patterns():
     assert personal.base_spans("call +1 (555) 010-9999, 4111 1111 1111 1111") == [("card", 24, 43), ("phone", 5, 22)]
 
 
+def test_personal_data_columns(spark):
+    # Made-up addresses and numbers.
+    texts = ["write to a.b@example.org or +1 (555) 010-9999", "nothing", None, "10.0.0.1 and 10.0.0.2"]
+    untaught = personal.SegmentField()  # adds nothing to the patterns
+    got = personal.personal_data(_docs(spark, texts), untaught).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone, r.n_found) for r in got] == [(1, 0, 0, 1, 2), (0, 0, 0, 0, 0), (0, 0, 0, 0, 0), (0, 2, 0, 0, 2)]
+    assert [r.spans for r in got] == ["email:9:24,phone:28:45", "", "", "ip:0:8,ip:13:21"]
+
+
 def test_piece_segmentations_are_the_best_ones():
     model = pieces.Pieces(pieces.default_model())
     for text in ["ab ae", " the  the", "日本 x\n", "nothing▁here\0"]:
