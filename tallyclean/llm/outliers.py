@@ -10,12 +10,14 @@ from tallyclean.session import stored
 from tallyclean.sources.tables import read_table
 
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-FLOORS = [0.25, 0.01, 0.25, 0.25, 0.25]  # variance added to each transformed figure, as many are zero in nearly all texts
+# Variance added to each transformed figure, as many are zero in nearly all texts.  With the last one, a text can
+# go for its repeated words alone, from about 43 % of them where the others have none.
+FLOORS = [0.25, 0.01, 0.25, 0.25, 0.15]
 CORE = 0.75  # share of a group that its estimate rests on
 CONSISTENCY = 1.41  # makes the covariance of that share that of all, for five normal figures
 CUT = 30.9  # chi-squared quantile of five degrees of freedom at 0.99999
 STEPS = 3
-LEAST_DOCUMENTS = 100
+TYPICAL = 100  # documents that the estimate of all texts counts as, beside those of a language and source
 PLACE_BITS = 28
 SIZE = len(FIGURES)
 
@@ -98,7 +100,8 @@ def _estimates(points: DataFrame) -> DataFrame:
     """Mean and scatter of the tightest ``CORE`` of each part: the minimum covariance determinant.
 
     From medians and quartile ranges on, each step takes the nearest documents and
-    estimates anew from them, which never raises the determinant.
+    estimates anew from them, which never raises the determinant.  Returns the mean
+    ``m{i}``, the covariance ``c{i}{j}`` and the number of documents behind them.
     """
     marks = [F.percentile_approx(f"x{i}", F.lit([0.25, 0.5, 0.75])).alias(f"q{i}") for i in range(SIZE)]
     start = points.groupBy("part").agg(*marks)
@@ -106,7 +109,7 @@ def _estimates(points: DataFrame) -> DataFrame:
     cover |= {f"c{i}{j}": F.lit(0.0) for i in range(SIZE) for j in range(i)}
     cover |= {f"c{i}{i}": F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(2)) + FLOORS[i] for i in range(SIZE)}
     found = stored(_whitened(start.withColumns(cover)), "estimates")
-    for _ in range(STEPS):
+    for step in range(STEPS):
         near = points.join(found, "part").select("part", *[f"x{i}" for i in range(SIZE)], _distance().alias("distance"))
         edge = stored(near.groupBy("part").agg(F.percentile_approx("distance", F.lit(CORE), F.lit(10_000)).alias("edge")), "edges")
         core = near.join(edge, "part").where("distance <= edge")
@@ -114,27 +117,40 @@ def _estimates(points: DataFrame) -> DataFrame:
         covers = [
             (CONSISTENCY * F.covar_pop(f"x{i}", f"x{j}") + (FLOORS[i] if i == j else 0)).alias(f"c{i}{j}") for i in range(SIZE) for j in range(i + 1)
         ]
-        found = stored(_whitened(core.groupBy("part").agg(*means, *covers)), "estimates")
+        found = core.groupBy("part").agg(F.count("*").alias("documents"), *means, *covers)
+        found = stored(found if step == STEPS - 1 else _whitened(found), "estimates")
     return found
 
 
+def _mixed(estimates: DataFrame) -> DataFrame:
+    """Each part's mean and covariance mixed with those of all texts (part ``''``), the less the more documents it has."""
+    whole = estimates.where("part = ''").first()
+    if whole is None:
+        return estimates
+    own = F.col("documents") / (F.col("documents") + TYPICAL)
+    apart = [F.col(f"m{i}") - whole[f"m{i}"] for i in range(SIZE)]
+    mixed = {f"m{i}": whole[f"m{i}"] + own * apart[i] for i in range(SIZE)}
+    for i in range(SIZE):
+        for j in range(i + 1):
+            mixed[f"c{i}{j}"] = own * F.col(f"c{i}{j}") + (1 - own) * whole[f"c{i}{j}"] + own * (1 - own) * apart[i] * apart[j]
+    return estimates.where("part <> ''").withColumns(mixed)
+
+
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Text statistics and the verdict on each document, one row for each row of ``docs``.
 
     ``base_failed`` holds for texts of fewer than 50 words, or with more than half of the
     words in repeated runs of three.  Of the others, ``kept`` is false where the statistics
     lie too far from those of the same language and source (``distance`` over ``CUT``).
-    Languages and sources may be null, which counts as a value.  Those with fewer than
-    ``LEAST_DOCUMENTS`` documents that pass the plain limits are judged together.
+    Languages and sources may be null, which counts as a value.  The fewer documents one
+    has, the more the estimate of all texts counts in its own.
     """
     figures = text_figures(docs)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     points = figures.withColumns({"base_failed": failed, "part": F.to_json(F.struct("lang", "source"))} | {f"x{i}": x for i, x in enumerate(_transformed())})
     points = stored(points, "figures")
-    large = points.where("not base_failed").groupBy("part").count().where(F.col("count") >= LEAST_DOCUMENTS)
-    large = stored(large.select("part", F.lit(True).alias("large")), "parts")
-    points = points.join(large, "part", "left").withColumn("part", F.when(F.col("large"), F.col("part")).otherwise(""))
-    judged = points.join(_estimates(points.where("not base_failed")), "part", "left").withColumn("distance", _distance())
+    parts = points.where("not base_failed").withColumn("part", F.explode(F.array("part", F.lit(""))))
+    judged = points.join(_whitened(_mixed(_estimates(parts))), "part", "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUT, F.lit(True))
     return judged.select("doc_id", *FIGURES, "base_failed", kept.alias("kept"), "distance")
 
