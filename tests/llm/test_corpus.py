@@ -181,6 +181,31 @@ def test_personal_data_columns(spark):
     assert [r.spans for r in got] == ["email:9:24,phone:28:45", "", "", "ip:0:8,ip:13:21"]
 
 
+def test_field_finds_what_the_patterns_miss(spark):
+    # Made-up numbers and credentials.
+    rng = random.Random(2)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    texts = []
+    for i in range(160):
+        secret = "".join(rng.choices("0123456789abcdef", k=20))
+        found = [f"+1 ({digits(3)}) {digits(3)}-{digits(4)}", f"password={secret}", f"in {digits(4)} about {digits(2)} of", "4111 1111 1111 1111"]
+        texts.append(f"{_text(i, 12)} {found[i % 4]} {_text(i + 999, 12)}")
+    field = personal.train(_docs(spark, texts))
+    new = ["reach me at 555 010 9999 today", "use 4111.1111.1111.1111 to pay", "password=0a1b2c3d4e5f6a7b8c9d", "in 2024 about 12 of 300", "1 " * 5000, "12 7 31 9 18 4 22 6 15"]
+    rows = personal.personal_data(_docs(spark, new), field).orderBy("doc_id").collect()
+    assert [r.spans for r in rows] == ["phone:12:24", "card:4:23", "secret:0:29", "", "", ""]
+    assert all(r.n_phone + r.n_card + r.n_email + r.n_ip == 0 for r in rows)
+
+
+def test_sparse_groups_lean_on_all_texts(spark):
+    texts = [_text(i, 80 + i % 40) for i in range(200)]
+    docs = _docs(spark, texts).union(_docs(spark, [_text(900, 90), "#&| " * 60 + _text(901, 70)], 500).withColumn("source", F.lit("rare")))
+    half = _text(950, 30)  # occurs twice among other words, which makes 46 % of the text
+    docs = docs.union(_docs(spark, [f"{half} {_text(951, 35)} {half} {_text(952, 35)}"], 600))
+    kept = {r.doc_id: r.kept for r in outliers.quality_rules(docs).collect()}
+    assert {d for d, k in kept.items() if not k} == {501, 600}
+
+
 def test_piece_segmentations_are_the_best_ones():
     model = pieces.Pieces(pieces.default_model())
     for text in ["ab ae", " the  the", "日本 x\n", "nothing▁here\0"]:
