@@ -23,20 +23,23 @@ def repeated_rows(
     """Rows that repeat an earlier row cell for cell (nulls equal) under a new id.
 
     One row per repeat: the ``keep`` columns, its id, ``first_id`` (the
-    smallest id with the same cells) and ``copies`` (rows sharing those cells).  Rows are grouped by their
-    cells with partial aggregation; only groups with copies are kept, stored
-    and joined back.  Spark plans that join by their stored size; where it has to
+    smallest id with the same cells) and ``copies`` (rows sharing those cells).
+
+    A first pass counts rows by a hash of their cells, so a task holds a few numbers for
+    each row and no texts.  Only rows whose hash repeats are grouped by their full cells;
+    groups with copies are stored and joined back.  Spark plans these joins by their stored size; where it has to
     shuffle, adaptive execution splits the rows of a very common line.
     """
-    groups = df.groupBy(*cells).agg(F.min(order_by).alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    repeated = stored(
-        groups.where(F.col("copies") > 1).select(*[F.col(c).alias(f"_g_{c}") for c in cells], "first_id", "copies"), "repeated"
-    )
-    cond = None
+    columns = list(dict.fromkeys([*keep, order_by, *cells]))
+    hashed = df.select(*columns, F.xxhash64(*cells).alias("_hash"))
+    hashes = stored(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated-hashes")
+    groups = hashed.join(hashes, "_hash", "left_semi").groupBy("_hash", *cells).agg(F.min(order_by).alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    names = {c: f"_g_{c}" for c in ("_hash", *cells)}
+    repeated = stored(groups.where(F.col("copies") > 1).withColumnsRenamed(names), "repeated")
+    cond = F.col("_hash") == F.col("_g__hash")
     for c in cells:
-        eq = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
-        cond = eq if cond is None else cond & eq
-    joined = df.select(*dict.fromkeys([*keep, order_by, *cells])).join(repeated, cond, "inner")
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    joined = hashed.join(repeated, cond)
     return joined.where(F.col(order_by) != F.col("first_id")).select(*keep, order_by, "first_id", "copies")
 
 
