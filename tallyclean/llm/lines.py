@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyclean.llm.lookup import rows_with, rows_without
-from tallyclean.llm.shingles import let, word_codes
+from tallyclean.llm.lookup import marked, marks, rows_with, rows_without
+from tallyclean.llm.shingles import let, word_codes, words
 from tallyclean.session import discard, stored
 from tallyclean.sources.tables import read_table
 
 COUNTERS = 1 << 16
-COUNTED = 16  # one in so many documents is counted to order words by rarity
 LINE = ["doc_id", "line"]
 FACTS = [*LINE, "n", "odd0", "odd1"]
 Pair = dict[str, Column]
@@ -22,12 +21,14 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _commonness(docs: DataFrame) -> Column:
-    """How often words occur, as steps of a quarter power of two in the high byte, in a fixed number of counters shared by hash.
+    """How often words occur in all documents, as steps of a quarter power of two in the high byte.
 
-    The join gives the same result for any order of words, so part of the documents is enough to find a fast one.
+    Words share a fixed number of counters by hash, so the counts have the same size for any number of words.
     """
-    counts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED)) == 0).select(F.explode(word_codes(F.col("text"))).alias("code")).groupBy(F.pmod("code", F.lit(COUNTERS)).alias("at")).count()
-    steps = {r.at: r.step for r in counts.select("at", F.floor(4 * F.log2(F.col("count"))).alias("step")).collect()}
+    code = F.xxhash64(F.lower("word"))
+    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy(F.pmod(code, F.lit(COUNTERS)).alias("at")).count()
+    step = F.least(F.floor(4 * F.log2(F.col("count"))), F.lit(127))
+    steps = {r.at: r.step for r in counts.select("at", step.alias("step")).collect()}
     return F.split(F.lit(",".join(str(steps.get(i, 0) << 56) for i in range(COUNTERS))), ",").cast("array<long>")
 
 

@@ -257,3 +257,14 @@ def test_stages_keep_columns(spark, odd_docs):
         ids = [r.doc_id for r in kept.select(F.col("doc_id")).collect()]
         assert None in ids and 5 in ids
         assert (6 in ids) == (stage not in (lines.drop_repeats, near_dedup.keep_one_of_each))
+
+
+def test_word_counts_cover_all_documents(spark):
+    texts = [f"Common common word{i} only{i // 8}" for i in range(64)] + [None]
+    table = _docs(spark, texts)
+    words = ["common", *[f"word{i}" for i in range(64)], *[f"only{i}" for i in range(8)]]
+    at = {r.word: r.at for r in spark.createDataFrame([(w,) for w in words], "word string").select("word", F.pmod(F.xxhash64("word"), F.lit(lines.COUNTERS)).alias("at")).collect()}
+    steps = spark.range(1).select(lines._commonness(table).alias("steps")).head().steps
+    counts = {"common": 128} | {f"word{i}": 1 for i in range(64)} | {f"only{i}": 8 for i in range(8)}
+    assert len(set(at.values())) == len(words)
+    assert {w: steps[at[w]] >> 56 for w in words} == {w: 4 * (n.bit_length() - 1) for w, n in counts.items()}
