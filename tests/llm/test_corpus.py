@@ -268,3 +268,15 @@ def test_word_counts_cover_all_documents(spark):
     counts = {"common": 128} | {f"word{i}": 1 for i in range(64)} | {f"only{i}": 8 for i in range(8)}
     assert len(set(at.values())) == len(words)
     assert {w: steps[at[w]] >> 56 for w in words} == {w: 4 * (n.bit_length() - 1) for w, n in counts.items()}
+
+
+def test_dropping_repeats_counts_words_of_all_documents(spark, monkeypatch):
+    count, seen = lines._commonness, []
+
+    def commonness(docs):
+        seen.append(docs.sparkSession.range(1).select(F.get(count(docs), F.pmod(F.xxhash64(F.lit("common")), F.lit(lines.COUNTERS)).cast("int")).alias("step")).head().step)
+        return count(docs)
+
+    monkeypatch.setattr(lines, "_commonness", commonness)
+    lines.drop_repeats(spark, _docs(spark, [f"common word{i}" for i in range(64)]), "")
+    assert [step >> 56 for step in seen] == [4 * 6]
