@@ -11,6 +11,7 @@ from tallyclean.session import discard, stored
 from tallyclean.sources.tables import read_table
 
 COUNTERS = 1 << 16
+CROWD = 8  # near copies of one line that make it worth looking for more of them
 LINE = ["doc_id", "line"]
 FACTS = [*LINE, "n", "odd0", "odd1"]
 Pair = dict[str, Column]
@@ -86,6 +87,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Lines with equal sets are matched by a hash of the set.  Of the others, most near
     copies are found by the first line that shares two of their smallest or largest token hashes.
+    Where many are found, the shortest of them meet the rest of their group, so that few lines
+    of a large group have to meet all others.
     What is left meets every earlier line with a common token among its rarest ones, as
     two sets this similar must have; sizes, the place of that token and parity bits rule
     out nearly all pairs before the full sets are compared.
@@ -138,13 +141,29 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         found = pairs.join(sets, LINE).join(firsts, ["first_doc_id", "first_line"]).where(alike)
         first = F.min(F.struct("first_doc_id", "first_line")).alias("first")
         found = found.groupBy(*LINE).agg(first, F.max(F.size("words")).alias("words"))
-        return stored(found.select(*LINE, "first.*", "words"), "repeats")
+        found = stored(found.select(*LINE, "first.*", "words"), "repeats")
+        for table in (pairs, wanted, sets):
+            discard(table)
+        return found
 
     keyed = single.select(*FACTS, F.explode("keys").alias("key"))
     first = keyed.groupBy("key").agg(F.min(F.struct(*FACTS)).alias("first"), F.count("*").alias("rows")).where("rows > 1")
     near = keyed.join(_as_first(first.select("first.*", "key"), "key"), "key").where(earlier & _possible(_pair(), percent))
     near = confirmed(near)
 
+    # Lines around one common passage share its rare tokens, and the shortest of them resemble most others.
+    crowds = near.groupBy("first_doc_id", "first_line").count().where(F.col("count") >= CROWD).drop("count")
+    crowd = stored(near.join(crowds, ["first_doc_id", "first_line"]).select(*LINE), "crowd")
+    if not crowd.isEmpty():
+        edges = crowd.agg(F.percentile_approx("doc_id", [0.25, 0.5, 0.75])).head()[0]
+        quarter = sum((F.col("doc_id") > edge).cast("int") for edge in edges)
+        tokens = lambda some: some.select(*FACTS, F.explode("rare").alias("token"))
+        short = tokens(single.join(crowd, LINE)).groupBy("token", quarter.alias("quarter")).agg(F.min(F.struct("n", *[c for c in FACTS if c != "n"])).alias("first"))
+        short = stored(_as_first(short.select("first.*", "token"), "token"), "short")
+        left = tokens(single.join(near.select(*LINE), LINE, "left_anti"))
+        likely = left.where(marked(F.col("token"), marks(short.select(F.col("token").alias("value")))))
+        near = near.union(confirmed(likely.join(short, "token").where(earlier & _possible(_pair(), percent))))
+
     # Lines that are matched already can only be the earlier one of a pair; their places count down from -1.
     # Both sides of the join are the same table, so it is shuffled once.
     done = near.select(*LINE, F.lit(True).alias("done"))

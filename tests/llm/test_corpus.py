@@ -280,3 +280,23 @@ def test_dropping_repeats_counts_words_of_all_documents(spark, monkeypatch):
     monkeypatch.setattr(lines, "_commonness", commonness)
     lines.drop_repeats(spark, _docs(spark, [f"common word{i}" for i in range(64)]), "")
     assert [step >> 56 for step in seen] == [4 * 6]
+
+
+def test_lines_around_a_common_passage_rarely_meet_each_other(spark, monkeypatch):
+    """Made-up lines with one passage and a few words of their own, many of them too few to be near copies of the first."""
+    rng, stored, pairs = random.Random(8), lines.stored, []
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "pairs":
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(lines, "stored", counted)
+    passage = [f"p{i}" for i in range(50)]
+    texts = [" ".join([*(f"{rng.choice('aqz')}{rng.randrange(10**6)}" for _ in range(rng.randint(0, 11))), *passage]) for _ in range(300)]
+    sets = [set(t.split()) for t in texts]
+    want = {i for i, s in enumerate(sets) if any(100 * len(s & other) >= 80 * len(s | other) for other in sets[:i])}
+    got = [r.doc_id for r in lines.repeated_lines(_docs(spark, texts)).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert sum(pairs) < 10 * len(texts)
