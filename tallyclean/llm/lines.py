@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyclean.llm.lookup import marked, marks, rows_with, rows_without
 from tallyclean.llm.shingles import let, word_codes, words
+from tallyclean.llm.wordhash import mix
 from tallyclean.session import discard, stored
 from tallyclean.sources.tables import read_table
 
 COUNTERS = 1 << 16
+AT_ONCE = 14  # bits for the number of a line among those summarised together
+ROUNDS = 4  # parts of the join on rare words, so that only one part's rows are on disk at a time
 CROWD = 8  # near copies of one line that make it worth looking for more of them
 LINE = ["doc_id", "line"]
 FACTS = [*LINE, "n", "odd0", "odd1"]
@@ -26,22 +34,66 @@ def _commonness(docs: DataFrame) -> Column:
 
     Words share a fixed number of counters by hash, so the counts have the same size for any number of words.
     """
-    code = F.xxhash64(F.lower("word"))
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy(F.pmod(code, F.lit(COUNTERS)).alias("at")).count()
+    code = F.xxhash64("word")
+    counts = docs.select(F.explode(words(F.lower("text"))).alias("word")).groupBy(F.pmod(code, F.lit(COUNTERS)).alias("at")).count()
     step = F.least(F.floor(4 * F.log2(F.col("count"))), F.lit(127))
     steps = {r.at: r.step for r in counts.select("at", step.alias("step")).collect()}
     return F.split(F.lit(",".join(str(steps.get(i, 0) << 56) for i in range(COUNTERS))), ",").cast("array<long>")
 
 
-def _by_rarity(codes: Column, steps: Column) -> Column:
-    """Word hashes as numbers that sort by commonness first, rarest in front."""
-    return F.sort_array(F.transform(codes, lambda c: F.get(steps, c.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(c, 8))))
-
+def _summary(lists: pa.ListArray, steps: np.ndarray, percent: int) -> tuple[np.ndarray, list[pa.Array]]:
+    """Which lines have words, and for each of them the columns ``n, whole, keys, odd0, odd1, rare``.
 
-def _parity(codes: Column) -> Column:
-    """One bit for each of 64 hash values: whether an odd number of the words has it."""
-    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
+    ``lists`` has the word hashes of each line.  ``n`` is the size of its set and ``whole`` a hash
+    of the set.  ``keys`` are hashes of the two smallest and of the two largest members.  The bits
+    of ``odd0`` and ``odd1`` tell for 128 groups of hashes whether an odd number of words is in it.
+    ``rare`` has the rarest words, rarest first, as many as one of which two similar sets must share.
+    """
+    low = np.uint64(64 - AT_ONCE)
+    codes = lists.flatten().to_numpy().view(np.uint64)
+    line = np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(lists.offsets.to_numpy())) << low
+    key = line | (codes & np.uint64((1 << int(low)) - 1))
+    order = np.argsort(key)
+    key = key[order]
+    new = np.concatenate(([True], key[1:] != key[:-1])) if len(key) else np.zeros(0, bool)
+    codes, line = codes[order][new], line[order][new]
+    filled, first, n = np.unique(line, return_index=True, return_counts=True)
+    if not len(filled):
+        return filled.astype(np.int64), []
+    last, several = first + n - 1, n > 1
+    ends = [(first, first + several), (last, last - several)]
+    keys = np.stack([mix(mix(codes[i] + np.uint64(k)) + codes[j]) for k, (i, j) in enumerate(ends)], axis=1)
+    bit = np.uint64(1) << (codes & np.uint64(63))
+    upper = codes >> np.uint64(63) == 1
+    odd = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), first) for half in (upper, ~upper)]
+    rank = np.sort(line | steps[codes & np.uint64(COUNTERS - 1)] << (low - np.uint64(7)) | codes >> np.uint64(AT_ONCE + 7))
+    count = n - -(-n * percent // 100) + 1
+    rarest = rank[np.arange(len(rank)) - np.repeat(first, n) < np.repeat(count, n)] << np.uint64(AT_ONCE)
+    tokens = (mix(rarest) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    lists_of = lambda values, sizes: pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values))
+    longs = [x.view(np.int64) for x in (np.add.reduceat(mix(codes), first), *odd)]
+    columns = [pa.array(n, pa.int32()), pa.array(longs[0]), lists_of(keys.ravel().view(np.int64), np.full(len(n), 2))]
+    return (filled >> low).astype(np.int64), [*columns, pa.array(longs[1]), pa.array(longs[2]), lists_of(tokens, count)]
+
+
+def _summaries(docs: DataFrame, percent: int) -> DataFrame:
+    """All lines with a word, as :func:`_summary` describes them."""
+    # The counts go to the tasks once, not with every plan that reads the lines.
+    steps = docs.sparkSession.range(1).select(_commonness(docs).alias("steps")).head().steps
+    steps = np.array(steps, np.uint64) >> np.uint64(56)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1 << AT_ONCE):
+                some = batch.slice(start, 1 << AT_ONCE)
+                filled, columns = _summary(some.column("codes"), steps, percent)
+                if columns:
+                    ids = [some.column(c).take(pa.array(filled)) for c in LINE]
+                    yield pa.RecordBatch.from_arrays([*ids, *columns], [*LINE, "n", "whole", "keys", "odd0", "odd1", "rare"])
+
+    kinds = "line int, n int, whole long, keys array<long>, odd0 long, odd1 long, rare array<int>"
+    codes = _lines(docs).select(*LINE, word_codes(F.col("content")).alias("codes"))
+    return codes.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {kinds}")
 
 
 def _pair(line: str = "", first: str = "first_") -> Pair:
@@ -97,29 +149,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``doc_id`` count as one document.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    steps = _commonness(docs)
-    prefix = lambda t: F.slice(t, 1, F.size(t) - F.ceil(F.size(t) * percent / 100).cast("int") + 1)
-
-    def keys(hashes: Column) -> Column:
-        last = F.size(hashes) - 1
-        pairs = ((F.lit(0), F.lit(1)), (last, last - 1))
-        return F.array(*[F.xxhash64(F.lit(k), *[F.get(hashes, i) for i in pair]) for k, pair in enumerate(pairs)])
-
-    def summary(codes: Column) -> Column:
-        return F.array(
-            F.struct(
-                F.size(codes).alias("n"),
-                F.xxhash64(codes).alias("whole"),
-                keys(codes).alias("keys"),
-                _parity(F.filter(codes, lambda c: c < 0)).alias("odd0"),
-                _parity(F.filter(codes, lambda c: c >= 0)).alias("odd1"),
-                F.transform(let(_by_rarity(codes, steps), prefix), lambda x: F.hash(x)).alias("rare"),
-            )
-        )
-
-    codes = F.sort_array(F.array_distinct(word_codes(F.col("content"))))
-    lines = _lines(docs).select(*LINE, F.inline(let(codes, summary)))
-    lines = stored(lines.where(F.col("n") > 0), "lines")
+    lines = stored(_summaries(docs, percent), "lines")
 
     heads = lines.groupBy("whole", "n").agg(F.min(F.struct(*LINE)).alias("head"))
     heads = heads.select("whole", F.col("head.doc_id").alias("first_doc_id"), F.col("head.line").alias("first_line"))
@@ -167,21 +197,33 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Lines that are matched already can only be the earlier one of a pair; their places count down from -1.
     # Both sides of the join are the same table, so it is shuffled once.
     done = near.select(*LINE, F.lit(True).alias("done"))
-    rare = single.join(done, LINE, "left").select(*FACTS, "done", F.posexplode("rare").alias("place", "token"))
+    left = stored(single.join(done, LINE, "left").select(*FACTS, "done", "rare"), "left")
+    discard(single)
+    rare = left.select(*FACTS, "done", F.posexplode("rare").alias("place", "token"))
     place = F.when(F.col("done"), -1 - F.col("place")).otherwise(F.col("place")).alias("place")
     rare = rare.select("token", place, *FACTS)
-    x, y = rare.alias("x"), rare.alias("y")
     sides = _pair("x.", "y.")
     first_place = F.greatest(F.col("y.place"), -1 - F.col("y.place"))
-    open_pairs = x.join(
-        y,
-        (F.col("x.token") == F.col("y.token"))
-        & (F.least(F.col("x.place"), first_place) >= 0)
-        & _earlier(sides)
-        & _possible(sides, percent)
-        & _room(sides, F.col("x.place"), first_place, percent),
-    ).select(*[sides[c].alias(c) for c in (*LINE, "first_doc_id", "first_line")])
-    return equal.union(near).union(confirmed(open_pairs))
+
+    def open_pairs(part: int) -> DataFrame:
+        some = rare.where(F.pmod("token", F.lit(ROUNDS)) == part)
+        x, y = some.alias("x"), some.alias("y")
+        pairs = x.join(
+            y,
+            (F.col("x.token") == F.col("y.token"))
+            & (F.least(F.col("x.place"), first_place) >= 0)
+            & _earlier(sides)
+            & _possible(sides, percent)
+            & _room(sides, F.col("x.place"), first_place, percent),
+        )
+        return stored(pairs.select(*[sides[c].alias(c) for c in (*LINE, "first_doc_id", "first_line")]), "open")
+
+    parts = [open_pairs(part) for part in range(ROUNDS)]
+    discard(left)
+    last = confirmed(reduce(DataFrame.union, parts))
+    for part in parts:
+        discard(part)
+    return equal.union(near).union(last)
 
 
 def repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ import itertools
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyclean.llm import decontaminate, language, licenses, lines, near_dedup, outliers, personal, pieces, quality, shards
 from tallyclean.llm.components import connected_components
+from tallyclean.session import SHUFFLE_CLEANUP, stored
 from tests.conftest import data_dir
 
 DDL = "doc_id long, text string, lang string, source string, n_chars long, band string, gone string"
@@ -300,3 +302,25 @@ def test_lines_around_a_common_passage_rarely_meet_each_other(spark, monkeypatch
     got = [r.doc_id for r in lines.repeated_lines(_docs(spark, texts)).collect()]
     assert len(got) == len(want) and set(got) == want
     assert sum(pairs) < 10 * len(texts)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP)
+    table = stored(spark.range(1000).repartition(4, "id"), "numbers")
+    end = time.monotonic() + 20
+    while files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not files() - before
+    assert table.count() == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
+def test_rare_words_are_joined_in_parts(spark, monkeypatch):
+    parts, write = [], lines.stored
+    monkeypatch.setattr(lines, "stored", lambda df, name: parts.append(name) or write(df, name))
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(words), " ".join(["a", *words[1:]]), _text(7)]
+    assert [r.doc_id for r in lines.repeated_lines(_docs(spark, texts)).collect()] == [1]
+    assert parts.count("open") == lines.ROUNDS > 1
