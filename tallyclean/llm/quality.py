@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -142,7 +143,7 @@ def _summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets, first, page = _features(batch)
         words = [np.unique(buckets[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
         columns = [pa.array(words, pa.list_(pa.int32())), pa.array(list(page), pa.list_(pa.float64()))]
-        yield pa.RecordBatch.from_arrays([*columns, batch.column("good"), batch.column("aside")], ["words", "page", "good", "aside"])
+        yield pa.RecordBatch.from_arrays([*columns, batch.column("good"), batch.column("aside"), batch.column("doc_id")], ["words", "page", "good", "aside", "doc_id"])
 
 
 def learn(sample: pa.Table) -> Views | None:
@@ -187,6 +188,13 @@ def learn(sample: pa.Table) -> Views | None:
     return views
 
 
+def _learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What :func:`learn` makes of all summarised documents."""
+    if found := list(batches):
+        sample = pa.Table.from_batches(found).sort_by("doc_id")
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(learn(sample))])], ["views"])
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Views | None:
     """Learn from up to ``SAMPLE`` labelled documents and as many others, chosen by a hash of ``doc_id``.
 
@@ -202,7 +210,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Views | None:
     chosen = F.broadcast(known.union(other))  # at most 2 * SAMPLE rows of two numbers
     sample = docs.select("doc_id", "text", "source", "lang").join(chosen, "doc_id").dropDuplicates(["doc_id"])
     sample = sample.withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(3)) == 0)
-    return learn(sample.mapInArrow(_summarised, "words array<int>, page array<double>, good int, aside boolean").toArrow())
+    sample = sample.mapInArrow(_summarised, "words array<int>, page array<double>, good int, aside boolean, doc_id long")
+    # The sample has a fixed size; a task gives its memory back, which the driver would keep for all later work.
+    found = sample.repartition(1).mapInArrow(_learnt, "views binary").collect()
+    return pickle.loads(found[0].views) if found else None
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

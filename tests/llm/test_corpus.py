@@ -324,3 +324,11 @@ def test_rare_words_are_joined_in_parts(spark, monkeypatch):
     texts = [" ".join(words), " ".join(["a", *words[1:]]), _text(7)]
     assert [r.doc_id for r in lines.repeated_lines(_docs(spark, texts)).collect()] == [1]
     assert parts.count("open") == lines.ROUNDS > 1
+
+
+def test_quality_is_learnt_in_a_task(spark, monkeypatch):
+    """With made-up labels; the driver's own process never learns, so it keeps no memory from it."""
+    docs = _docs(spark, [_text(i) for i in range(60)])
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    monkeypatch.setattr(quality, "learn", None)
+    assert quality.train(docs, labels) is not None
